@@ -18,3 +18,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
     """A table or view of the catalog by (database-qualified) name."""
     return spark.table(qualified_name)
+
+
+def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int = 1) -> DataFrame:
+    """A streaming read of Parquet files as they land at ``path``.
+
+    ``path`` is normally a folder that receives new files. A single file is also
+    accepted: its folder is watched, limited to that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)

@@ -249,6 +249,35 @@ def run_grid_table(spark: SparkSession, folder: str, table_name: str | None = No
     return save_table(table, name, mode="replace" if replace else "keep", path=table_path(spark, name))
 
 
+def save_table_modes(table: DataFrame, replacement: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Store ``table`` under ``name`` in each save mode in turn and report the outcome.
+
+    Steps: ``fail`` on a new name stores it; ``fail`` again is refused; ``replace``
+    stores ``replacement``; ``keep`` leaves the replacement in place. One report row
+    per step: mode, outcome and the rows the stored table then holds.
+    """
+    spark = table.sparkSession
+    report = []
+    for mode, df in (("fail", table), ("fail", table), ("replace", replacement), ("keep", table)):
+        try:
+            save_table(df, name, mode=mode, path=path)
+            outcome = "stored" if mode != "keep" else "kept existing"
+        except Exception as err:
+            if "already exists" not in str(err) and "ALREADY_EXISTS" not in str(err):
+                raise
+            outcome = "refused: table exists"
+        report.append((mode, outcome, spark.table(name).count()))
+    return spark.createDataFrame(report, "mode string, outcome string, rows long")
+
+
+def run_save_table_modes(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """Square counts per 100 km square stored, refused, replaced by the ST count, kept."""
+    name = table_name or "grid_square_counts_" + run_dir(spark, "t").rsplit("-", 1)[-1]
+    grid = read_table(spark, folder, "grid_squares")
+    per_square = grid.groupBy(F.substring("plan_no", 1, 2).alias("square")).agg(F.count(F.lit(1)).alias("squares"))
+    return save_table_modes(per_square, per_square.where(F.col("square") == GRID_PREFIX), name, table_path(spark, name))
+
+
 LAYER_COLUMNS = ["plan_no", *SIGNAL_COLUMNS, "geometry_wkt", "crs"]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make an export survive a round trip: quotes are escaped by
@@ -44,14 +45,26 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# Stand-in for a quoted empty field while reading: the reader would otherwise turn
+# both "" and an empty field into NULL. A NUL character never occurs in exports.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a :func:`write_csv` export with its schema.
 
     Multi-line parsing is needed because fields may hold newlines; it reads each
-    file whole, which is fine for exports but not for large landed inputs.
+    file whole, which is fine for exports but not for large landed inputs. NULL (an
+    empty field) and the empty string (``""``) stay distinct.
     """
     opts = dict(CSV_OPTIONS)
     opts["multiLine"] = "true"
     opts["mode"] = "FAILFAST"
-    opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(path)
+    opts["emptyValue"] = _EMPTY_MARK
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    fixes = {
+        f.name: F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(fixes) if fixes else df

@@ -31,6 +31,7 @@ SHAPE_TYPE = T.StructType(
         T.StructField("ymin", T.DoubleType()),
         T.StructField("xmax", T.DoubleType()),
         T.StructField("ymax", T.DoubleType()),
+        T.StructField("is_box", T.BooleanType()),
     ]
 )
 
@@ -258,8 +259,24 @@ def _decode_wkb(hex_text: str | None):
     xs = [v for rings in parts for ring in rings for v in ring[0::2]]
     ys = [v for rings in parts for ring in rings for v in ring[1::2]]
     if not xs:
-        return {"kind": kind, "parts": parts, "xmin": None, "ymin": None, "xmax": None, "ymax": None}
-    return {"kind": kind, "parts": parts, "xmin": min(xs), "ymin": min(ys), "xmax": max(xs), "ymax": max(ys)}
+        return {"kind": kind, "parts": parts, "xmin": None, "ymin": None, "xmax": None, "ymax": None, "is_box": False}
+    return {"kind": kind, "parts": parts, "xmin": min(xs), "ymin": min(ys), "xmax": max(xs), "ymax": max(ys), "is_box": _is_box(parts)}
+
+
+def _is_box(parts) -> bool:
+    """One polygon whose only ring is a closed axis-aligned rectangle."""
+    if len(parts) != 1 or len(parts[0]) != 1 or len(parts[0][0]) != 10:
+        return False
+    r = parts[0][0]
+    pts = [(r[i], r[i + 1]) for i in range(0, 10, 2)]
+    if pts[0] != pts[4]:
+        return False
+    xs = {p[0] for p in pts}
+    ys = {p[1] for p in pts}
+    if len(xs) != 2 or len(ys) != 2:
+        return False
+    # consecutive corners differ in exactly one coordinate
+    return all((a[0] == b[0]) != (a[1] == b[1]) for a, b in zip(pts, pts[1:]))
 
 
 _SHAPE_ARROW = pa.struct(
@@ -270,6 +287,7 @@ _SHAPE_ARROW = pa.struct(
         ("ymin", pa.float64()),
         ("xmax", pa.float64()),
         ("ymax", pa.float64()),
+        ("is_box", pa.bool_()),
     ]
 )
 
@@ -367,6 +385,14 @@ def _ring_touches(ring: Column, px: Column, py: Column) -> Column:
     return F.exists(F.sequence(F.lit(0), (F.size(ring) / 2 - 2).cast("int")), on_edge)
 
 
+def strictly_within_shape(px, py, shape) -> Column:
+    """:func:`strictly_within` for a decoded shape, with a fast path for shapes that
+    are axis-aligned rectangles (interior = strictly between the bounds)."""
+    px, py, s = _col(px), _col(py), _col(shape)
+    in_box = (px > s["xmin"]) & (px < s["xmax"]) & (py > s["ymin"]) & (py < s["ymax"])
+    return F.when(s["is_box"], in_box).otherwise(in_box & strictly_within(px, py, s["parts"]))
+
+
 def strictly_within(px, py, parts) -> Column:
     """True when the point is in the interior of the shape: inside some polygon's
     exterior, outside its holes, and on no edge of any ring."""

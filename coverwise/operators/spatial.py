@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverwise.functions.geo import strictly_within
+from coverwise.functions.geo import strictly_within_shape
 from coverwise.operators.broadcast import DEFAULT_MAX_BROADCAST_BYTES, broadcast_if_small
 
 
@@ -40,7 +40,7 @@ def join_within(
     y: str = "northing",
     shape_col: str = "geom",
     cell_size: float = 1000.0,
-    bytes_per_shape: int = 512,
+    bytes_per_shape: int = 2048,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner join of points to the shapes that strictly contain them.
@@ -51,7 +51,8 @@ def join_within(
     shuffle on the cell key and adaptive execution splits hot cells.
     """
     cells = shape_cells(shapes, cell_size, shape_col)
-    cells = broadcast_if_small(cells, bytes_per_shape, max_broadcast_bytes)
+    # measured on the shapes themselves: counting them needs no decoding
+    cells = broadcast_if_small(cells, bytes_per_shape, max_broadcast_bytes, measure=shapes.select(F.lit(1)))
     keyed = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
         {
             "cell_x": F.floor(F.col(x) / cell_size),
@@ -59,5 +60,4 @@ def join_within(
         }
     )
     joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
-    shape = F.col(shape_col)
-    return joined.where(strictly_within(F.col(x), F.col(y), shape["parts"])).drop("cell_x", "cell_y", shape_col)
+    return joined.where(strictly_within_shape(F.col(x), F.col(y), F.col(shape_col))).drop("cell_x", "cell_y", shape_col)

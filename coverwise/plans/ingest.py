@@ -54,18 +54,24 @@ def member_status(lines: DataFrame, rows: DataFrame, malformed: DataFrame) -> Da
     )
 
 
-def write_regional_rows(rows: DataFrame, out: str) -> None:
-    """Write rows under ``out/rows`` partitioned by archive and member, replacing only
-    the partitions present in ``rows``."""
-    spark = rows.sparkSession
+def _write_by_member(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by archive and member, replacing only the member
+    partitions present in ``df``."""
+    spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.write.mode("overwrite").partitionBy(*MEMBER_KEYS).parquet(f"{out}/rows")
+        df.write.mode("overwrite").partitionBy(*MEMBER_KEYS).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_regional_rows(rows: DataFrame, out: str) -> None:
+    """Write rows under ``out/rows`` partitioned by archive and member, replacing only
+    the partitions present in ``rows``."""
+    _write_by_member(rows, f"{out}/rows")
+
+
 def completed_members(spark: SparkSession, out: str) -> DataFrame | None:
     path = f"{out}/_completed"
     if not path_exists(spark, path):
@@ -81,8 +87,11 @@ def ingest_region(spark: SparkSession, lines: DataFrame, out: str, box: Box = RE
     """Ingest the CSV members of ``lines`` not yet complete under ``out``.
 
     ``members`` optionally limits this run to some ``(archive, member)`` pairs. Writes
-    ``out/rows`` (Parquet by archive and member), appends ``out/quarantine`` and
-    ``out/status``, then records the members as complete. Returns this run's status.
+    ``out/rows`` (regional rows), ``out/quarantine`` (malformed lines with reason) and
+    ``out/status`` (lines read, rows kept, lines quarantined), each partitioned by
+    archive and member and replaced member by member, then records the members as
+    complete. A member interrupted before that record is rewritten whole on the next
+    run. Returns the status of this run's members.
     """
     todo = lines.where(F.lower(F.col("member")).endswith(".csv"))
     done = completed_members(spark, out)
@@ -92,12 +101,11 @@ def ingest_region(spark: SparkSession, lines: DataFrame, out: str, box: Box = RE
         todo = todo.join(members.select(*MEMBER_KEYS).distinct(), list(MEMBER_KEYS), "left_semi")
     rows, malformed = regional_rows(todo, box)
     write_regional_rows(rows, out)
-    written = spark.read.parquet(f"{out}/rows")
+    _write_by_member(malformed, f"{out}/quarantine")
     todo_members = todo.select(*MEMBER_KEYS).distinct()
-    this_run_rows = written.join(todo_members, list(MEMBER_KEYS), "left_semi")
-    status = member_status(todo, this_run_rows, malformed)
-    malformed.write.mode("append").parquet(f"{out}/quarantine")
-    status.write.mode("append").parquet(f"{out}/status")
+    kept = spark.read.parquet(f"{out}/rows").join(todo_members, list(MEMBER_KEYS), "left_semi")
+    bad = spark.read.parquet(f"{out}/quarantine").join(todo_members, list(MEMBER_KEYS), "left_semi")
+    _write_by_member(member_status(todo, kept, bad), f"{out}/status")
     mark_complete(todo_members, out)
     return spark.read.parquet(f"{out}/status").join(todo_members, list(MEMBER_KEYS), "left_semi")
 
@@ -186,7 +194,7 @@ def run_parse_typed_lines(spark: SparkSession, folder: str, out: str | None = No
     """All well-formed data lines with the declared schema, strictly typed; malformed
     lines are written under ``out/malformed``."""
     rows, malformed = parse_members(_lines(spark, folder), MEASUREMENT_SCHEMA, strict=True)
-    malformed.write.mode("overwrite").parquet(f"{out or run_dir(spark, 'parse_typed_lines')}/malformed")
+    malformed.write.parquet(f"{out or run_dir(spark, 'parse_typed_lines')}/malformed")
     return rows.select(*REGIONAL_COLUMNS)
 
 

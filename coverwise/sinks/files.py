@@ -25,15 +25,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write Parquet; ``partition_by`` folders the files by those columns."""
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write Parquet; ``partition_by`` folders the files by those columns. An existing
+    path is an error unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Comma-separated export with a header.
 
     ``single_file`` gathers the rows into one part file for portals that take one

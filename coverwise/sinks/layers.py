@@ -22,11 +22,11 @@ def write_layer(df: DataFrame, path: str, wkt_col: str, crs: str, fmt: str = "pa
     if fmt == "parquet":
         if wkb_hex_col is not None:
             out = out.withColumn("geometry", F.unhex(F.col(wkb_hex_col))).drop(wkb_hex_col)
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
     elif fmt == "csv":
         if wkb_hex_col is not None:
             out = out.drop(wkb_hex_col)
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unknown layer format {fmt!r}")
 

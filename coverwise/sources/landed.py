@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coverwise.operators.broadcast import broadcast_if_small
+from coverwise.operators.broadcast import DEFAULT_MAX_BROADCAST_BYTES
 
 # Split on commas that are followed by an even number of double quotes, i.e. that
 # lie outside a quoted field.
@@ -59,6 +59,29 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def field_count(text: Column) -> Column:
+    """Number of fields of a CSV line: commas outside quoted sections, plus one."""
+    return F.size(F.split(F.regexp_replace(text, '"[^"]*"', ""), ",", -1))
+
+
+def csv_fields(text: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line as an array of strings, parsed by
+    Spark's CSV parser: quotes removed, doubled quotes unescaped, empty as NULL."""
+    ddl = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(text, ddl, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+
+def with_fields(data: DataFrame, width: int) -> DataFrame:
+    """Add ``fields`` (see :func:`csv_fields`) and ``n_fields``, computed once per line.
+
+    The one-row generator keeps the optimizer from copying the parse into every
+    filter and column that uses it.
+    """
+    packed = F.struct(csv_fields(F.col("text"), width).alias("fields"), field_count(F.col("text")).alias("n_fields"))
+    return data.select(*data.columns, F.inline(F.array(packed)))
+
+
 def csv_lines(lines: DataFrame) -> DataFrame:
     """Lines of CSV members with the trailing carriage return removed (``text``)."""
     return lines.where(is_csv_member()).withColumn("text", without_cr(F.col("line")))
@@ -75,17 +98,29 @@ def header_positions(headers: DataFrame, schema: T.StructType) -> DataFrame:
     return headers.withColumns({f"_pos_{i}": F.array_position("names", f.name).cast("int") for i, f in enumerate(schema.fields)})
 
 
-def attach_headers(data_lines: DataFrame, headers: DataFrame, bytes_per_member: int = 4096) -> DataFrame:
-    """Join data lines to their member's header (broadcast when the header table is small)."""
-    return data_lines.join(broadcast_if_small(headers, bytes_per_member), list(MEMBER_KEYS), "inner")
+# Bytes a member's header row may take when broadcast.
+HEADER_BYTES = 4096
+
+
+def attach_headers(data_lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, int]:
+    """Join data lines to their member's header, and return the widest header.
+
+    One small job counts the headers (line 1 of each member; with lines stored in
+    member order Parquet statistics skip the other row groups) and finds the widest;
+    the header side is broadcast when the count shows it is small.
+    """
+    stats = headers.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("names")).alias("w")).first()
+    n, width = stats["n"], stats["w"] or 1
+    side = F.broadcast(headers) if n * HEADER_BYTES <= DEFAULT_MAX_BROADCAST_BYTES else headers
+    return data_lines.join(side, list(MEMBER_KEYS), "inner"), width
 
 
-def malformed_reason(text: Column, header: Column, fields: Column, names: Column) -> Column:
+def malformed_reason(text: Column, header: Column, n_fields: Column, names: Column) -> Column:
     """Why a data line cannot be read, or NULL when it is well formed."""
     return (
         F.when(F.trim(text) == "", F.lit("blank_line"))
         .when(text == header, F.lit("repeated_header"))
-        .when(F.size(fields) != F.size(names), F.lit("field_count"))
+        .when(n_fields != F.size(names), F.lit("field_count"))
     )
 
 
@@ -118,9 +153,9 @@ def parse_members(lines: DataFrame, schema: T.StructType, strict: bool = False)
     """
     csv = csv_lines(lines)
     headers = header_positions(member_headers(lines), schema)
-    data = attach_headers(csv.where(F.col("line_no") > 1), headers)
-    data = data.withColumn("fields", split_fields(F.col("text")))
-    data = data.withColumn("reason", malformed_reason(F.col("text"), F.col("header"), F.col("fields"), F.col("names")))
+    data, width = attach_headers(csv.where(F.col("line_no") > 1), headers)
+    data = with_fields(data, width)
+    data = data.withColumn("reason", malformed_reason(F.col("text"), F.col("header"), F.col("n_fields"), F.col("names")))
     malformed = data.where(F.col("reason").isNotNull()).select(*MEMBER_KEYS, "line_no", "line", "reason")
     good = data.where(F.col("reason").isNull())
     where = F.concat(F.lit(" in "), F.col("archive"), F.lit("/"), F.col("member"), F.lit(" line "), F.col("line_no").cast("string"))
@@ -155,9 +190,10 @@ def infer_member_types(lines: DataFrame) -> DataFrame:
     """
     csv = csv_lines(lines)
     headers = member_headers(lines)
-    data = attach_headers(csv.where(F.col("line_no") > 1), headers).withColumn("fields", split_fields(F.col("text")))
-    data = data.where(malformed_reason(F.col("text"), F.col("header"), F.col("fields"), F.col("names")).isNull())
-    cells = data.select(*MEMBER_KEYS, "names", F.posexplode("fields").alias("pos", "value"))
+    data, width = attach_headers(csv.where(F.col("line_no") > 1), headers)
+    data = with_fields(data, width)
+    data = data.where(malformed_reason(F.col("text"), F.col("header"), F.col("n_fields"), F.col("names")).isNull())
+    cells = data.select(*MEMBER_KEYS, "names", F.posexplode(F.slice("fields", 1, F.size("names"))).alias("pos", "value"))
     v = F.col("value")
     present = v.isNotNull()
     is_int = v.rlike(r"^[+-]?[0-9]+$")
@@ -207,8 +243,9 @@ def typed_members(lines: DataFrame, member_types: Sequence[tuple[str, str, Seque
         by_schema.setdefault(tuple(cols), []).append((archive, member))
     csv = csv_lines(lines)
     headers = member_headers(lines)
-    data = attach_headers(csv.where(F.col("line_no") > 1), headers).withColumn("fields", split_fields(F.col("text")))
-    data = data.where(malformed_reason(F.col("text"), F.col("header"), F.col("fields"), F.col("names")).isNull())
+    data, width = attach_headers(csv.where(F.col("line_no") > 1), headers)
+    data = with_fields(data, width)
+    data = data.where(malformed_reason(F.col("text"), F.col("header"), F.col("n_fields"), F.col("names")).isNull())
     out = []
     for cols, members in by_schema.items():
         member_filter = F.lit(False)

@@ -10,9 +10,25 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks only. When that
+    is the case the rows are dealt round-robin over the default parallelism; filters
+    and column pruning still apply below the exchange. A table already split into
+    at least that many partitions (any large table) is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet`` (see :func:`balanced`)."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return balanced(df) if balance else df
 
 
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:

@@ -38,7 +38,7 @@ def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> Data
 
 
 def check_rules(
-    df: DataFrame, rules: Mapping[str, Column], repeat_rule: str | None = None
+    df: DataFrame, rules: Mapping[str, Column], repeat_rule: str | None = None, copies_col: str | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Check each row against named rules (a Column that is true when the row fails).
 
@@ -52,9 +52,12 @@ def check_rules(
     - ``quarantine``: failing rows with ``reasons`` (array) and ``copies``, the number
       of input rows the entry stands for. Copies are kept as a count so that a huge
       group of repeats is one entry rather than a huge group of rows.
+
+    With ``copies_col``, ``df`` is already one row per distinct row, with the number
+    of identical input rows in that column (see :func:`copy_groups`).
     """
     names = list(rules)
-    cols = list(df.columns)
+    cols = [c for c in df.columns if c != copies_col]
     failed = F.filter(
         F.array(*[F.when(F.coalesce(rules[n], F.lit(False)), F.lit(n)) for n in names]),
         lambda x: x.isNotNull(),
@@ -63,7 +66,8 @@ def check_rules(
         checked = df.withColumn("reasons", failed).withColumn("copies", F.lit(1).cast("long"))
         entries = checked
     else:
-        grouped = copy_groups(df, "_k").withColumn("reasons", failed)
+        grouped = df.withColumnRenamed(copies_col, "_k") if copies_col else copy_groups(df, "_k")
+        grouped = grouped.withColumn("reasons", failed)
         first = grouped.withColumn("copies", F.lit(1).cast("long"))
         later = grouped.where(F.col("_k") > 1).withColumn("copies", F.col("_k") - 1).withColumn(
             "reasons", F.concat(F.col("reasons"), F.array(F.lit(repeat_rule)))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from coverwise.functions.flags import flag_count, flag_percent, parse_flag
 from coverwise.functions.text import geo_point_label, string_list
 from coverwise.operators.pivot import pivot_counts
-from coverwise.operators.rows import check_rules
+from coverwise.operators.rows import check_rules, copy_groups
 from coverwise.schema import REGION_DISTRICTS, ROLLUP_FLAGS, SCHEMES, STATUS_COLUMNS, STATUSES
 from coverwise.session import run_dir
 from coverwise.sinks.files import read_csv_export, write_csv, write_parquet
@@ -177,17 +177,19 @@ def validate_premises(premises: DataFrame, districts: DataFrame) -> tuple[DataFr
     """Rule counts, valid rows and quarantine for a 2025-layout release.
 
     ``unknown_district`` and ``conflicting_uprn`` need other rows; both are joined
-    in as flags from small aggregates (distinct district codes, and per-uprn
-    distinct row counts) before the row rules run.
+    in as flags (known district codes, and the number of distinct rows per uprn)
+    after identical rows are collapsed, before the row rules run.
     """
     cols = premises.columns
     known = districts.select(F.col("ladcd").alias("_code"), F.lit(True).alias("_known")).distinct()
-    distinct_rows = premises.distinct()
-    per_uprn = distinct_rows.groupBy("uprn").agg(F.count(F.lit(1)).alias("_variants"))
+    # identical rows collapse first (combined on the map side), so a row repeated
+    # many times is one row in the joins below
+    grouped = copy_groups(premises, "_copies")
+    per_uprn = grouped.groupBy("uprn").agg(F.count(F.lit(1)).alias("_variants"))
     flagged = (
-        premises.join(known, premises[CODE] == known["_code"], "left")
+        grouped.join(known, grouped[CODE] == known["_code"], "left")
         .join(per_uprn, "uprn", "left")
-        .select(*cols, F.coalesce("_known", F.lit(False)).alias("_known"), F.col("_variants"))
+        .select(*cols, "_copies", F.coalesce("_known", F.lit(False)).alias("_known"), F.col("_variants"))
     )
     rules = {
         "bad_postcode": F.col("postcode").isNull() | ~F.col("postcode").rlike(POSTCODE_FORM),
@@ -195,7 +197,7 @@ def validate_premises(premises: DataFrame, districts: DataFrame) -> tuple[DataFr
         "bad_status": F.col("subsidy_control_status").isNull() | ~F.col("subsidy_control_status").isin(list(STATUSES)),
         "conflicting_uprn": F.col("_variants") > 1,
     }
-    counts, valid, quarantine = check_rules(flagged, rules, repeat_rule="repeat_row")
+    counts, valid, quarantine = check_rules(flagged, rules, repeat_rule="repeat_row", copies_col="_copies")
     order = ["bad_postcode", "unknown_district", "bad_status", "repeat_row", "conflicting_uprn"]
     counts = counts.where(F.col("reason").isin(order))
     return counts, valid.select(*cols), quarantine.drop("_known", "_variants")

@@ -199,7 +199,7 @@ def decode_grid_shapes(grid_squares: DataFrame) -> DataFrame:
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "drive_tests"), read_table(spark, folder, "grid_squares")
+    return read_table(spark, folder, "drive_tests", balance=True), read_table(spark, folder, "grid_squares")
 
 
 def run_grid_signal_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +231,7 @@ def run_points_in_squares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reproject_to_bng(spark: SparkSession, folder: str) -> DataFrame:
-    return reproject_to_bng(read_table(spark, folder, "drive_tests"))
+    return reproject_to_bng(read_table(spark, folder, "drive_tests", balance=True))
 
 
 def run_unmeasured_squares(spark: SparkSession, folder: str) -> DataFrame:

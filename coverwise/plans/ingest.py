@@ -159,7 +159,7 @@ def merge_releases(lines: DataFrame, box: Box = REGION_BOX) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landed_lines")
+    return read_table(spark, folder, "landed_lines", balance=True)
 
 
 def run_ingest_region_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from coverwise.sources.tables import read_table
 
 
 def _drive_tests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "drive_tests")
+    return read_table(spark, folder, "drive_tests", balance=True)
 
 
 def regional(drive_tests: DataFrame, box: Box = REGION_BOX) -> DataFrame:

@@ -74,7 +74,7 @@ def releases_in_order(drive_tests: DataFrame) -> list[str]:
 def run_grid_medians_release_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the store from all releases but the last two, add those one at a time,
     then rerun the last one (a no-op); return the stored table."""
-    drive_tests = read_table(spark, folder, "drive_tests")
+    drive_tests = read_table(spark, folder, "drive_tests", balance=True)
     grid = read_table(spark, folder, "grid_squares")
     store = GridMedianStore(spark, out or run_dir(spark, "grid_refresh"), grid)
     releases = releases_in_order(drive_tests)

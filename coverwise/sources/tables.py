@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -11,22 +12,29 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a file scan that yields fewer partitions than the cluster has cores.
 
     A table stored as a few large row groups is read by a few tasks only. When that
-    is the case the rows are dealt round-robin over the default parallelism; filters
-    and column pruning still apply below the exchange. A table already split into
-    at least that many partitions (any large table) is returned unchanged, so no
-    shuffle is added at scale.
+    is the case the rows are hash-partitioned over the default parallelism by their
+    position in their file (``_metadata.file_path``, ``_metadata.row_index``): the
+    spread is even even when many rows are identical, needs no sort, and a retried
+    task reproduces it exactly. Filters and column pruning still apply below the
+    exchange. A scan already split into at least that many partitions (any large
+    table) is returned unchanged, so no shuffle is added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return df.repartition(target, position)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet`` (see :func:`balanced`)."""
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = False) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet``.
+
+    ``balance`` spreads a scan of few partitions (see :func:`balanced`); jobs set it
+    where the per-row work is heavy (projection, parsing, profiling).
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return balanced(df) if balance else df
 

@@ -43,6 +43,12 @@ QUERIES = {
     "schema_drift_report": ingest.run_schema_drift_report,
 }
 
+# queries whose point column is compared separately; the SQL states the other values
+VALUE_QUERIES = {
+    "clean_measurement_values": lambda spark, folder: measurements.run_clean_measurements(spark, folder).drop("geom"),
+    "clean_measurement_values_keep_negatives": lambda spark, folder: measurements.run_clean_measurements_keep_negatives(spark, folder).drop("geom"),
+}
+
 TABLES = ["drive_tests", "landed_lines", "grid_squares", "districts", "postcode_points", "postcode_directory",
           "uprn_release_2025", "uprn_release_2024", "gigabit_readiness", "fixed_coverage"]
 
@@ -65,9 +71,9 @@ def test_queries_match_sql(spark, data_dir, scale):
     con = duckdb.connect()
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    assert set(QUERIES) == {p.stem for p in SQL_DIR.glob("*.sql")}
+    assert set(QUERIES) | set(VALUE_QUERIES) == {p.stem for p in SQL_DIR.glob("*.sql")}
     failures = []
-    for name, fn in QUERIES.items():
+    for name, fn in {**QUERIES, **VALUE_QUERIES}.items():
         df = fn(spark, folder)
         got = sorted((tuple(norm(v) for v in r) for r in df.collect()), key=key)
         res = con.sql((SQL_DIR / f"{name}.sql").read_text())
@@ -76,3 +82,8 @@ def test_queries_match_sql(spark, data_dir, scale):
         if got != exp:
             failures.append((name, len(got), len(exp), [g for g in got if g not in exp][:2], [e for e in exp if e not in got][:2]))
     assert not failures, failures
+
+
+def test_clean_point_is_longitude_latitude(spark, sf01):
+    df = measurements.run_clean_measurements(spark, sf01)
+    assert df.where((df.geom.x != df.longitude) | (df.geom.y != df.latitude) | df.geom.isNull()).count() == 0

@@ -27,9 +27,19 @@ def duplicate_groups(df: DataFrame, report: Sequence[str], count_col: str = "cop
     return copy_groups(df, count_col).where(F.col(count_col) > 1).select(*_quoted(report), count_col)
 
 
-def dedupe(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One whole input row per distinct key (NULL is a key value); which row is open."""
-    return df.dropDuplicates(list(keys))
+def dedupe(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+    """One whole input row per distinct key (NULL is a key value).
+
+    The row is kept as one struct, so its columns always come from the same input
+    row. Without ``order_by`` which row is open; with it, the row with the smallest
+    ``order_by`` value is kept, repeatably. One aggregate, combined on the map side.
+    """
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*_quoted(others))
+    pick = F.min_by(row, F.col(order_by)) if order_by else F.first(row)
+    kept = df.groupBy(*_quoted(keys)).agg(pick.alias("_row"))
+    return kept.select(*[F.col(f"`{c}`") if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:

@@ -94,3 +94,13 @@ def test_profiles(spark):
     assert abs(summ["a"].null_percentage - 100 / 3) < 1e-9 and summ["s"].max == "y"
     desc = {(r.column_name, r.statistic): r for r in describe(df).collect()}
     assert desc[("a", "count")].value == 2 and desc[("a", "null_count")].value == 1 and desc[("a", "mean")].value == 1.5
+
+
+def test_pivot_counts_from_discovered_values(spark):
+    from coverwise.operators.pivot import discovered_values, pivot_counts
+
+    df = spark.createDataFrame([("p1", "A", 1), ("p1", "B", 2), ("p1", None, 3), ("p2", "A", None), ("p3", "C", 4)], "k string, s string, id int")
+    values = discovered_values(df, "s")
+    assert values == ["A", "B", "C"]
+    out = {r.k: tuple(r)[1:] for r in pivot_counts(df, ["k"], "s", [(v, v) for v in values], count_col="id").collect()}
+    assert out == {"p1": (1, 1, 0), "p2": (0, 0, 0), "p3": (0, 0, 1)}

@@ -1,6 +1,9 @@
 import random
 import struct
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from coverwise.functions.geo import decode_wkb_hex
@@ -33,3 +36,38 @@ def test_join_within_equals_brute_force(spark):
     assert got == sorted(expected)
     plan = join_within(points, grid)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+
+
+
+
+def _brute(pts, boxes):
+    return sorted((k, name) for k, x, y in pts for x0, y0, s, name in boxes if x0 < x < x0 + s and y0 < y < y0 + s)
+
+
+@settings(max_examples=6, deadline=None)
+@given(cell=st.sampled_from([250.0, 700.0, 1000.0, 3000.0]), seed=st.integers(0, 1000), broadcast=st.booleans())
+def test_join_within_any_cell_size_and_join_strategy(spark, cell, seed, broadcast):
+    rng = random.Random(seed)
+    boxes = [(rng.uniform(0, 5000), rng.uniform(0, 5000), rng.choice([500.0, 1000.0, 2200.0]), f"B{i}") for i in range(8)]
+    shapes = [(name, square_wkb(x0, y0, s)) for x0, y0, s, name in boxes]
+    pts = [(k, rng.uniform(-100, 7500), rng.uniform(-100, 7500)) for k in range(300)]
+    pts += [(1000 + i, boxes[i][0], boxes[i][1] + 1.0) for i in range(8)]  # on west edges
+    points = spark.createDataFrame(pts, "id int, easting double, northing double")
+    grid = spark.createDataFrame(shapes, "plan_no string, shape string").select("plan_no", decode_wkb_hex("shape").alias("geom"))
+    limit = 256 * 1024 * 1024 if broadcast else 0
+    got = sorted((r.id, r.plan_no) for r in join_within(points, grid, cell_size=cell, max_broadcast_bytes=limit).collect())
+    assert got == _brute(pts, boxes)
+
+
+def test_flagship_plan_pushes_filters_and_avoids_nested_loops(spark, sf01):
+    from coverwise.plans import grid as grid_plan
+
+    q = grid_plan.run_grid_signal_medians(spark, sf01)
+    q.collect()
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    scans = [line for line in q._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan parquet" in line and "drive_tests" in line]
+    assert scans and all("PushedFilters: [IsNotNull(latitude)" in s for s in scans)
+    assert all("month_year" not in s and "pci_top1_3uk" not in s for s in scans)

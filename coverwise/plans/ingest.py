@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverwise.operators.broadcast import broadcast_if_small
 from coverwise.operators.filters import box_predicate
 from coverwise.operators.union import union_relaxed
 from coverwise.schema import MEASUREMENT_SCHEMA, REGION_BOX, Box
@@ -96,7 +97,7 @@ def ingest_region(spark: SparkSession, lines: DataFrame, out: str, box: Box = RE
     todo = lines.where(F.lower(F.col("member")).endswith(".csv"))
     done = completed_members(spark, out)
     if done is not None:
-        todo = todo.join(F.broadcast(done), list(MEMBER_KEYS), "left_anti")
+        todo = todo.join(broadcast_if_small(done, bytes_per_row=512), list(MEMBER_KEYS), "left_anti")
     if members is not None:
         todo = todo.join(members.select(*MEMBER_KEYS).distinct(), list(MEMBER_KEYS), "left_semi")
     rows, malformed = regional_rows(todo, box)

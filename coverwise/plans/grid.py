@@ -203,42 +203,52 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_grid_signal_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Median rssi and sinr per network for every occupied ST square of the region, with the square's stored shape; the main product."""
     return grid_signal_medians(*_tables(spark, folder))
 
 
 def run_grid_signal_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid medians from fixed-size quantile sketches, for squares too large for exact medians."""
     return grid_signal_medians_approx(*_tables(spark, folder))
 
 
 def run_grid_signal_medians_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid medians per square and calendar month, to follow each square over time."""
     return grid_signal_medians_monthly(*_tables(spark, folder))
 
 
 def run_grid_medians_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid medians of the squares where both 3uk and ee rssi are known, the usual preview subset."""
     return grid_medians_complete(grid_signal_medians(*_tables(spark, folder)))
 
 
 def run_grid_measurement_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per occupied square, in total and with an rssi value per network."""
     return grid_measurement_counts(*_tables(spark, folder))
 
 
 def run_network_presence_by_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each square's readings in which each network had a signal."""
     return network_presence_by_square(*_tables(spark, folder))
 
 
 def run_points_in_squares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each regional reading with the ST square that strictly contains it."""
     return points_in_squares(*_tables(spark, folder))
 
 
 def run_reproject_to_bng(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional readings with British National Grid easting and northing."""
     return reproject_to_bng(read_table(spark, folder, "drive_tests", balance=True))
 
 
 def run_unmeasured_squares(spark: SparkSession, folder: str) -> DataFrame:
+    """ST squares inside the regional box that no reading falls in: the gaps in the driving."""
     return unmeasured_squares(spark, *_tables(spark, folder))
 
 
 def run_decode_grid_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind, ring count, vertex count and area of every grid square's decoded shape."""
     return decode_grid_shapes(read_table(spark, folder, "grid_squares"))
 
 

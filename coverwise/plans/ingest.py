@@ -200,17 +200,21 @@ def run_parse_typed_lines(spark: SparkSession, folder: str, out: str | None = No
 
 
 def run_infer_line_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types inferred from the values of each landed CSV member, with value and NULL counts."""
     return infer_member_types(_lines(spark, folder))
 
 
 def run_archive_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the CSV members of each archive share one header."""
     return archive_header_check(_lines(spark, folder))
 
 
 def run_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns each release's headers carry, and where, to show schema drift."""
     return schema_drift_report(_lines(spark, folder))
 
 
 def run_merge_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional rows of all members, each typed by inference, unioned by name with widened types."""
     return merge_releases(_lines(spark, folder))
 

@@ -228,66 +228,82 @@ def network_mode_mix(drive_tests: DataFrame, box: Box = REGION_BOX) -> DataFrame
 
 
 def run_box_count_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings and readings inside the regional box, in one scan: the timed workload."""
     return box_counts(_drive_tests(spark, folder))
 
 
 def run_open_box_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings strictly inside the exploratory box."""
     return open_box_count(_drive_tests(spark, folder))
 
 
 def run_rows_in_millions(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the measurement table in whole millions of rows."""
     return rows_in_millions(_drive_tests(spark, folder))
 
 
 def run_release_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per release before and after the regional box, the ingest's check."""
     return release_row_counts(_drive_tests(spark, folder))
 
 
 def run_latitude_band_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings between 51 and 52 degrees of latitude, bounds included."""
     return latitude_band(_drive_tests(spark, folder))
 
 
 def run_preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Two regional readings for a quick look."""
     return preview(_drive_tests(spark, folder))
 
 
 def run_sample_one_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent Bernoulli sample of the regional readings."""
     return sample_regional(_drive_tests(spark, folder))
 
 
 def run_points_as_wkt(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional readings with their WGS84 point as WKT for GIS tools."""
     return points_as_wkt(_drive_tests(spark, folder))
 
 
 def run_distinct_pci(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct physical cell ids seen for the 3uk network."""
     return distinct_pci(_drive_tests(spark, folder))
 
 
 def run_dedupe_by_pci(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole reading per distinct 3uk physical cell id."""
     return dedupe_by_pci(_drive_tests(spark, folder))
 
 
 def run_duplicate_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that occur more than once, identical in every column, with their copy count."""
     return duplicate_measurements(_drive_tests(spark, folder))
 
 
 def run_clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed regional table written as Parquet: dates parsed, token text nulled, numbers as doubles, a point added."""
     return write_clean_measurements(spark, _drive_tests(spark, folder), run_dir(spark, "clean_measurements"))
 
 
 def run_clean_measurements_keep_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table keeping negative numbers held as text (RSRP, RSRQ, SINR), written as Parquet."""
     return write_clean_measurements(spark, _drive_tests(spark, folder), run_dir(spark, "clean_measurements"), keep_negatives=True)
 
 
 def run_cleaner_value_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text metric column, how many numeric readings the cleaner's token rule nulls."""
     return cleaner_value_loss(_drive_tests(spark, folder))
 
 
 def run_approx_distinct_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct values of every regional column, NULL counted as a value."""
     return approx_distinct_all(regional(_drive_tests(spark, folder)))
 
 
 def run_summarize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per regional column: type, range, distinct estimate, mean, spread, quartiles, NULL share."""
     return summarize(regional(_drive_tests(spark, folder)))
 
 
@@ -297,13 +313,16 @@ def run_describe_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_regional_monthly_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Median rssi per network and month over the whole region, with the month's readings."""
     return regional_monthly_signal(_drive_tests(spark, folder))
 
 
 def run_hourly_signal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Median rssi per network for each hour of the day over the region."""
     return hourly_signal_profile(_drive_tests(spark, folder))
 
 
 def run_network_mode_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per network and 5G mode (standalone or not) with each mode's share."""
     return network_mode_mix(_drive_tests(spark, folder))
 

@@ -84,6 +84,7 @@ def run_authority_postcodes(spark: SparkSession, folder: str, table_name: str =
 
 
 def run_postcode_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-letter postcode prefixes of the combined authority, used to choose coverage files."""
     return postcode_areas(_t(spark, folder, "postcode_directory"), _t(spark, folder, "districts"))
 
 

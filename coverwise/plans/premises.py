@@ -217,16 +217,19 @@ def run_postcode_points_region(spark: SparkSession, folder: str, table_name: str
 
 
 def run_postcode_rollup_2024(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The 2024 premises release rolled up per postcode and district, exported as one CSV and read back."""
     rollup = postcode_rollup(_t(spark, folder, "uprn_release_2024"), _t(spark, folder, "postcode_points"), LAYOUT_2024)
     return export_rollup(spark, rollup, out or run_dir(spark, "postcode_rollup_2024"))
 
 
 def run_postcode_rollup_2025(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The 2025 premises release rolled up per postcode and district, exported as one CSV and read back."""
     rollup = postcode_rollup(_t(spark, folder, "uprn_release_2025"), _t(spark, folder, "postcode_points"), LAYOUT_2025)
     return export_rollup(spark, rollup, out or run_dir(spark, "postcode_rollup_2025"))
 
 
 def run_postcode_rollup_2025_by_district(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The 2025 rollup joining points and status counts on postcode and district, exported as one CSV."""
     rollup = postcode_rollup(
         _t(spark, folder, "uprn_release_2025"), _t(spark, folder, "postcode_points"), LAYOUT_2025, match_district=True
     )
@@ -234,18 +237,22 @@ def run_postcode_rollup_2025_by_district(spark: SparkSession, folder: str, out:
 
 
 def run_rollup_release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Premises and gigabit premises per region postcode in the 2024 and 2025 releases, and the change."""
     return rollup_release_changes(_t(spark, folder, "uprn_release_2024"), _t(spark, folder, "uprn_release_2025"))
 
 
 def run_district_gigabit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Premises, gigabit availability and subsidy status counts per district (2025 release)."""
     return district_gigabit_summary(_t(spark, folder, "uprn_release_2025"), _t(spark, folder, "districts"))
 
 
 def run_unlocated_premises(spark: SparkSession, folder: str) -> DataFrame:
+    """Region premises postcodes missing from the postcode points, which drop out of the rollups."""
     return unlocated_premises(_t(spark, folder, "uprn_release_2025"), _t(spark, folder, "postcode_points"))
 
 
 def run_multi_district_postcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Postcodes recorded under two or more districts, the cause of repeated rollup rows."""
     return multi_district_postcodes(_t(spark, folder, "uprn_release_2025"))
 
 
@@ -279,4 +286,5 @@ def premises_csv_round_trip(spark: SparkSession, premises: DataFrame, out: str)
 
 
 def run_premises_csv_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The 2025 release written as CSV and read back unchanged."""
     return premises_csv_round_trip(spark, _t(spark, folder, "uprn_release_2025"), out or run_dir(spark, "premises_csv"))

@@ -45,6 +45,10 @@ def medians_from_histogram(
 
     With ``count_col`` the group's row count is added under that name.
     """
+    if keys:
+        # one hash partitioning by the group keys serves both the per-column window
+        # and the per-group aggregate below, so the latter needs no second shuffle
+        hist = hist.repartition(*keys)
     group = Window.partitionBy(*keys, "m")
     running = group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.withColumn("upto", F.sum("cnt").over(running)).withColumn("n", F.sum("cnt").over(group))

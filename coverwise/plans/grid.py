@@ -21,7 +21,7 @@ from coverwise.functions.text import decimal_or_null
 from coverwise.operators.filters import within_box
 from coverwise.operators.medians import approx_medians, exact_medians
 from coverwise.operators.spatial import join_within
-from coverwise.schema import BNG_CRS, NETWORKS, REGION_BOX, RSSI_COLUMNS, SIGNAL_COLUMNS, Box
+from coverwise.schema import BNG_CRS, NETWORKS, QUALITY_COLUMNS, REGION_BOX, RSSI_COLUMNS, SIGNAL_COLUMNS, Box
 from coverwise.sinks.layers import read_layer, write_layer
 from coverwise.sinks.tables import save_table, table_path
 from coverwise.session import run_dir
@@ -104,6 +104,20 @@ def grid_signal_medians_monthly(drive_tests: DataFrame, grid_squares: DataFrame)
     return exact_medians(readings, ["plan_no", "month"], SIGNAL_COLUMNS).select("plan_no", "month", *SIGNAL_COLUMNS)
 
 
+def signal_quality_by_square(drive_tests: DataFrame, grid_squares: DataFrame) -> DataFrame:
+    """Median rsrp and rsrq per network for every occupied ST square, with its readings.
+
+    These readings are negative decimals, and several releases store them as text; a
+    text value counts when it reads as a signed decimal, so the negative readings that
+    the cleaner's token rule would null are kept. Same hot-square-safe medians as
+    :func:`grid_signal_medians`.
+    """
+    inside = readings_in_squares(drive_tests, grid_squares, QUALITY_COLUMNS)
+    readings = inside.select("plan_no", *numeric_signals(drive_tests, QUALITY_COLUMNS))
+    medians = exact_medians(readings, ["plan_no"], QUALITY_COLUMNS, count_col="readings")
+    return medians.select("plan_no", "readings", *QUALITY_COLUMNS)
+
+
 def grid_medians_complete(medians: DataFrame) -> DataFrame:
     """Squares whose 3uk and ee rssi medians are both known (the preview filter)."""
     return medians.where(F.col("rssi_top1_3uk").isNotNull() & F.col("rssi_top1_ee").isNotNull())
@@ -217,6 +231,11 @@ def run_grid_signal_medians_monthly(spark: SparkSession, folder: str) -> DataFra
     return grid_signal_medians_monthly(*_tables(spark, folder))
 
 
+def run_signal_quality_by_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Median rsrp and rsrq per network and occupied ST square, keeping text-held negative readings."""
+    return signal_quality_by_square(*_tables(spark, folder))
+
+
 def run_grid_medians_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Grid medians of the squares where both 3uk and ee rssi are known, the usual preview subset."""
     return grid_medians_complete(grid_signal_medians(*_tables(spark, folder)))

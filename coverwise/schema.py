@@ -56,6 +56,9 @@ MEASUREMENT_COLUMNS = tuple(f.name for f in MEASUREMENT_SCHEMA.fields)
 # Signal columns whose per-square medians form the grid product.
 SIGNAL_COLUMNS = tuple(metric_column(m, n) for n in NETWORKS for m in ("rssi", "sinr"))
 RSSI_COLUMNS = tuple(metric_column("rssi", n) for n in NETWORKS)
+# Signal quality columns (reference signal received power and quality), negative
+# decimals that some releases hold as text.
+QUALITY_COLUMNS = tuple(metric_column(m, n) for n in NETWORKS for m in ("rsrp", "rsrq"))
 
 # Metric columns stored as text in the declared schema.
 TEXT_METRIC_COLUMNS = tuple(

@@ -1,5 +1,6 @@
 """Brute-force checks of jobs whose results no reference SQL states."""
 
+import re
 import statistics
 
 import duckdb
@@ -7,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from coverwise.plans import grid, measurements, refresh
-from coverwise.schema import RSSI_COLUMNS, SIGNAL_COLUMNS
+from coverwise.schema import QUALITY_COLUMNS, RSSI_COLUMNS, SIGNAL_COLUMNS
 from tests.test_geo import bng_reference
 
 
@@ -105,3 +106,32 @@ def test_premises_upsert_brute_force(spark, sf01, scratch):
                 table[uprn] = (uprn, r["postcode"], r["local_authority_district_ons_code"], r["subsidy_control_status"], flag(r["current_gigabit"]), release)
     got = sorted(tuple(r) for r in refresh.run_premises_release_upsert(spark, sf01, f"{scratch}/upsert").collect())
     assert got == sorted(table.values())
+
+
+def _signed_decimal(v):
+    """A reading as a float: numbers as they are, text only when it is a signed decimal."""
+    if v is None or isinstance(v, float):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    return float(v) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", v) else None
+
+
+def test_signal_quality_brute_force(spark, sf01):
+    got = {r.plan_no: r for r in grid.run_signal_quality_by_square(spark, sf01).collect()}
+    drive = spark.read.parquet(f"{sf01}/drive_tests.parquet")
+    gs = spark.read.parquet(f"{sf01}/grid_squares.parquet")
+    groups = {}
+    for r in grid.readings_in_squares(drive, gs, QUALITY_COLUMNS).select("plan_no", *QUALITY_COLUMNS).collect():
+        groups.setdefault(r.plan_no, []).append(r)
+    assert set(got) == set(groups)
+    negative = 0
+    for k, rs in groups.items():
+        assert got[k].readings == len(rs)
+        for c in QUALITY_COLUMNS:
+            xs = [x for x in (_signed_decimal(r[c]) for r in rs) if x is not None]
+            negative += sum(x < 0 for x in xs)
+            exp = statistics.median(xs) if xs else None
+            assert (got[k][c] is None and exp is None) or abs(got[k][c] - exp) < 1e-9, (k, c)
+    # the point of the job: negative readings held as text are counted
+    assert negative > 0

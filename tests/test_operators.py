@@ -41,6 +41,16 @@ def test_exact_medians_match_brute_force(spark):
         assert got[g][2] == len(vals)
 
 
+def test_exact_medians_shuffle_twice(spark):
+    # one shuffle to combine the value counts, one to gather each group; the window
+    # and the per-group aggregate share the second
+    df = spark.createDataFrame([(1, 2.0, None), (1, 4.0, 1.0), (None, 3.0, 3.0)], "g int, a double, b double")
+    q = exact_medians(df, ["g"], ["a", "b"], count_col="n")
+    assert sorted((r.g is None, r.a, r.b, r.n) for r in q.collect()) == [(False, 3.0, 1.0, 2), (True, 3.0, 3.0, 1)]
+    final_plan = q._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 2
+
+
 def test_approx_medians_rank_within_one_percent(spark):
     rng = random.Random(3)
     rows = [(g, rng.uniform(0, 100)) for g in range(3) for _ in range(2000)]

@@ -5,18 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables of their own (stores, checkpoints, exports without a
-    given path) put them below this folder, so every executor can read them. When
-    the setting is absent the session must be local: a fresh temporary folder is
-    then created and recorded as the checkpoint folder. On a cluster an unset
-    checkpoint folder is an error, because a machine-local folder would not be
-    visible to the executors.
+    given path) put them below this folder, so every executor can read them. A
+    local session without the setting gets a fresh temporary folder, kept as the
+    context's checkpoint folder; on a cluster that is an error, because executors
+    cannot see each other's local folders.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -26,7 +25,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="coverwise-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -36,7 +34,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to a new Parquet ``folder`` and read back.
+
+    The plan behind ``df`` then runs once, however often the result is used, and a
+    lost executor costs no recomputation.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

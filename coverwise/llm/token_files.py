@@ -37,12 +37,17 @@ from coverwise.sources.tables import read_table
 MAX_CODE_BITS = 18
 MARK_EVERY = 128
 BLOCK_IDS = 1 << 17
-# Pieces remembered per Python worker: some 200 MB.
-MAX_REMEMBERED_PIECES = 1_000_000
+# Pieces, and words within them, remembered per Python worker: some 250 MB.
+MAX_REMEMBERED_PIECES = 700_000
 
 BLOCK_SCHEMA = "part int, block int, first long, doc_ids array<long>, n_ids array<long>, marks binary, bits binary"
 
 
+def id_type(n_ids: int) -> str:
+    """The narrowest little-endian type for ids below ``n_ids``."""
+    return "<u2" if n_ids <= 1 << 16 else "<u4"
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of each piece."""
 
@@ -50,7 +55,9 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.type = id_type(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -62,14 +69,31 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > MAX_REMEMBERED_PIECES:
             self.known.clear()
+        if len(self.words) > MAX_REMEMBERED_PIECES:
+            self.words.clear()
         cut = [self.pieces(t) if t else [] for t in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
+        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
+        inner = [piece for piece in new if piece[0].isspace() and not piece[-1].isspace()]
+        outer = list(new.difference(inner))
+        for piece, encoding in zip(outer, self.tokenizer.encode_batch_fast(outer, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(encoding.ids, self.type).tobytes()
+        for at in range(0, len(inner), 10_000):
+            self._learn(inner[at : at + 10_000])
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces that start with white space and end without: splitting them together splits each as alone."""
+        words = iter(self.tokenizer.pre_tokenizer.pre_tokenize_str("".join(pieces)))
+        for piece in pieces:
+            left, ids = len(piece.encode()), []  # a split word has one character per byte
+            while left:
+                word = next(words)[0]
+                if word not in self.words:
+                    self.words[word] = np.array([token.id for token in self.tokenizer.model.tokenize(word)], self.type).tobytes()
+                ids.append(self.words[word])
+                left -= len(word)
+            self.known[piece] = b"".join(ids)
+
 
 @functools.cache
 def piece_encoder(tokenizer_file: str) -> PieceEncoder:
@@ -78,12 +102,12 @@ def piece_encoder(tokenizer_file: str) -> PieceEncoder:
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """Replace ``text`` by ``ids``: its token ids and the end id, as little-endian unsigned 32-bit numbers.
+    """Replace ``text`` by ``ids``: its token ids and the end id, as numbers of the type :func:`id_type` names.
 
     A null text counts as empty. The strings of special tokens in a text are ordinary
-    text. Needs a tokenizer whose split pattern starts a new piece wherever white space
-    follows other characters, as byte-level BPE does: each such piece is encoded once
-    per worker and then looked up.
+    text. Needs a tokenizer that splits as byte-level BPE does, starting a new piece
+    wherever white space follows other characters: each piece is encoded once per worker
+    and then looked up.
     """
     kept = [c for c in docs.columns if c != "text"]
     schema = docs.select(*kept, F.lit(b"").alias("ids")).schema
@@ -91,7 +115,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_encoder(tokenizer_file)
-        end = np.uint32(end_id).tobytes()
+        end = np.array(end_id, pieces.type).tobytes()
         for batch in sliced(batches, "text"):
             ids = [i + end for i in pieces.encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(ids, pa.binary())], names=names)
@@ -174,19 +198,23 @@ class Codebook:
         return out.T.reshape(-1)[:n_ids]
 
 
-def write_token_file(encoded: DataFrame, folder: str, order_by: list[str]) -> None:
-    """Write ``encoded`` (``doc_id``, ``ids``, see :func:`encode_texts`) to a new ``folder``, in the order of ``order_by``.
+def write_token_file(docs: DataFrame, folder: str, tokenizer_file: str, order_by: list[str], end_id: int = 0) -> None:
+    """Write the token ids of ``docs`` (``doc_id``, ``text``) to a new ``folder``, in the order of the columns ``order_by``.
 
-    Codes come from the counts of all ids. Documents with equal sort keys are ordered by
-    their ids.
+    Every document ends with ``end_id``; see :func:`encode_texts` for its other ids. Codes
+    come from the counts of all ids. Documents with equal sort keys are ordered by their
+    ids.
     """
-    spark = encoded.sparkSession
+    spark = docs.sparkSession
+    texts = docs.select(*dict.fromkeys(["doc_id", *order_by]), "text")
+    encoded = stored(encode_texts(texts, tokenizer_file, end_id), run_dir(spark, "encoded"))
+    kind = id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -212,7 +240,7 @@ def write_token_file(encoded: DataFrame, folder: str, order_by: list[str]) -> No
 
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held.append((doc_id, np.frombuffer(ids, "<u4")))
+                held.append((doc_id, np.frombuffer(ids, kind)))
                 waiting += len(held[-1][1])
                 if waiting >= BLOCK_IDS:
                     yield packed()
@@ -263,8 +291,6 @@ def default_tokenizer() -> str:
 
 def run_token_file(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token file in ascending ``doc_id`` order and report what it holds."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     out = run_dir(spark, "tokens")
-    encoded = stored(encode_texts(docs, default_tokenizer()), f"{out}/encoded")
-    write_token_file(encoded, f"{out}/file", ["doc_id"])
-    return token_digests(spark, f"{out}/file")
+    write_token_file(read_table(spark, folder, "documents"), out, default_tokenizer(), ["doc_id"])
+    return token_digests(spark, out)

@@ -40,5 +40,5 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     The plan behind ``df`` then runs once, however often the result is used, and a
     lost executor costs no recomputation.
     """
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Words remembered per Python worker, which bounds the table's memory.
@@ -70,7 +71,7 @@ def sliced(batches: Iterator[pa.RecordBatch], text_column: str, max_bytes: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = np.fromiter((len(v) for v in text_bytes(batch.column(text_column))), np.int64, batch.num_rows)
+        lengths = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         group = (np.cumsum(lengths) - lengths) // max_bytes
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):

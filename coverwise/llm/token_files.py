@@ -72,7 +72,7 @@ class PieceEncoder:
         if len(self.words) > MAX_REMEMBERED_PIECES:
             self.words.clear()
         cut = [self.pieces(t) if t else [] for t in texts]
-        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
+        new = set().union(*cut).difference(self.known)
         inner = [piece for piece in new if piece[0].isspace() and not piece[-1].isspace()]
         outer = list(new.difference(inner))
         for piece, encoding in zip(outer, self.tokenizer.encode_batch_fast(outer, add_special_tokens=False), strict=True):

@@ -113,7 +113,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, whole.num_rows, 200)):
             same = []
             for one, two in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
                 one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
@@ -172,8 +172,10 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_W
     # All pairs that are still in different groups.
     lists = lists.drop("in_group").join(joined.withColumnRenamed("component", "in_group"), "id", "left").withColumn("in_group", F.coalesce("in_group", "id"))
     mixed_lists = lists.groupBy("value").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select("value")
-    apart = stored(lists.join(mixed_lists, "value"), f"{folder}/apart")
-    pairs = apart.alias("l").join(apart.alias("m"), (F.col("l.value") == F.col("m.value")) & (F.col("l.id") < F.col("m.id")) & (F.col("l.in_group") != F.col("m.in_group")) & _plausible("l", "m"))
+    apart = lists.join(mixed_lists, "value").groupBy("id", "size", "kept", "mask_a", "mask_b", "in_group").agg(F.collect_set("value").alias("values"))
+    apart = stored(apart, f"{folder}/apart").withColumn("value", F.explode("values"))
+    both = F.array_min(F.array_intersect("l.values", "m.values")) == F.col("l.value")  # a pair is made in one of its lists only
+    pairs = apart.alias("l").join(apart.alias("m"), (F.col("l.value") == F.col("m.value")) & (F.col("l.id") < F.col("m.id")) & (F.col("l.in_group") != F.col("m.in_group")) & _plausible("l", "m") & both)
     pairs = _estimated(pairs.select(F.col("l.id").alias("a"), F.col("m.id").alias("b")).distinct(), distinct)
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(stored(_confirmed(pairs.select("a", "b"), sets), f"{folder}/rest"))
 

@@ -66,7 +66,7 @@ def table_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], text_column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], text_column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text at most (one row at least)."""
     for batch in batches:
         if not batch.num_rows:

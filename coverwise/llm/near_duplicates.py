@@ -32,10 +32,13 @@ from coverwise.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SKETCH = 32
-# Sets of similarity 0.8 share fewer values than these with a chance below 1 in 100,000.
+# Sketches of sets with a similarity of just 0.8 show less than this in 1 of 10,000 cases.
 MIN_SHARED = 0.375
-MIN_ESTIMATE = 0.45
+MIN_ESTIMATE = 0.5
 RANDOM_PARTNERS = 3
+# Every value of a sketch sets one bit of so many 64-bit masks.
+MASKS = [f"mask_{k}" for k in range(4)]
+LISTED = ["id", "size", "kept", *MASKS]
 MAX_LIST_BYTES = 64 << 20
 
 
@@ -62,41 +65,36 @@ def _sketches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
-def _full_sets(docs: DataFrame, length: int) -> DataFrame:
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            sets = [shingle_hashes(t, length).tobytes() for t in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(full, "id long, shingles binary")
-
-
 def inverted_lists(sketches: DataFrame) -> DataFrame:
     """Rows (``value``, ``id``) for the rarest retained values of each sketch that another document shares.
 
-    ``typical`` is higher the more documents share the sketch's values; ``mask`` has a bit
-    for each value of the sketch, so that masks of similar sketches overlap.
+    ``typical`` is higher the more documents share the sketch's values; The masks have a
+    bit for each value of the sketch, so that those of similar sketches overlap.
     """
     entries = sketches.select("id", "size", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     common = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     own = Window.partitionBy("id")
-    bit = lambda low: F.bit_or(F.when(F.pmod("value", F.lit(128)).between(low, low + 63), F.expr(f"shiftleft(1L, int(pmod(value, 128) - {low}))")).otherwise(F.lit(0).cast("long"))).over(own)
+    bit = F.pmod("value", F.lit(64 * len(MASKS)))
+    masks = [F.bit_or(F.when(F.floor(bit / 64) == k, F.expr("shiftleft(1L, int(pmod(value, 64)))")).otherwise(F.lit(0).cast("long"))).over(own).alias(m) for k, m in enumerate(MASKS)]
     ranked = entries.join(common, "value").select(
         "value", "id", "size", "kept",
         F.row_number().over(own.orderBy("holders", "value")).alias("rank"),
         F.count("*").over(own).alias("shared"), F.sum("holders").over(own).alias("typical"),
-        bit(0).alias("mask_a"), bit(64).alias("mask_b"),
+        *masks,
     )
     needed = F.col("kept") - F.ceil(F.col("kept") * MIN_SHARED) + 1
     return ranked.where(F.col("rank") + F.col("kept") - F.col("shared") <= needed).drop("rank", "shared")
 
 
+def _common_bits(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.{m}").bitwiseAND(F.col(f"{b}.{m}"))) for m in MASKS), F.lit(0))
+
+
 def _plausible(a: str, b: str) -> Column:
     """Whether sizes and masks of two list rows allow a similar pair."""
-    col = lambda side, name: F.col(f"{side}.{name}")
-    sizes = (F.least(col(a, "size"), col(b, "size")) * 100 >= F.greatest(col(a, "size"), col(b, "size")) * SIMILAR_PERCENT)
-    bits = F.bit_count(col(a, "mask_a").bitwiseAND(col(b, "mask_a"))) + F.bit_count(col(a, "mask_b").bitwiseAND(col(b, "mask_b")))
-    return sizes & (bits >= F.ceil(F.least(col(a, "kept"), col(b, "kept")) * (MIN_SHARED - 0.035)))
+    of = lambda choose, name: choose(F.col(f"{a}.{name}"), F.col(f"{b}.{name}"))
+    sizes = of(F.least, "size") * 100 >= of(F.greatest, "size") * SIMILAR_PERCENT
+    return sizes & (_common_bits(a, b) >= F.ceil(of(F.least, "kept") * (MIN_SHARED - 0.035)))
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -109,8 +107,26 @@ def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.select("a", "b", (shared / F.size(low)).alias("estimate")).where(F.col("estimate") >= MIN_ESTIMATE)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, folder: str) -> DataFrame:
+    """The pairs whose full sets are similar. Only texts in pairs are read for it."""
+    pairs = stored(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")), f"{folder}-pairs")
+    n_bytes = pairs.agg(F.sum(F.size("partners") * 8 + 40)).first()[0] or 0
+    partners = stored(pairs.select(F.explode("partners").alias("b")).distinct(), f"{folder}-partners")
+    one = docs.join(F.broadcast(pairs) if n_bytes <= MAX_LIST_BYTES else pairs, docs["doc_id"] == pairs["a"]).select("a", "partners", "text").dropDuplicates(["a"])
+    two = docs.join(broadcast_if_small(partners, 16, MAX_LIST_BYTES), docs["doc_id"] == partners["b"]).select("b", "text").dropDuplicates(["b"])
+
+    def with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            for a, others, text in zip(batch.column("a").to_pylist(), batch.column("partners").to_pylist(), text_bytes(batch.column("text")), strict=True):
+                found = shingle_hashes(text, length).tobytes()
+                for at in range(0, len(others), 100):
+                    some = others[at : at + 100]
+                    yield pa.RecordBatch.from_arrays([pa.array([a] * len(some)), pa.array(some), pa.array([found] * len(some), pa.binary())], names=["a", "b", "set_a"])
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            sets = [shingle_hashes(t, length).tobytes() for t in text_bytes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("b"), pa.array(sets, pa.binary())], names=["b", "set_b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 200) for whole in batches for at in range(0, whole.num_rows, 200)):
@@ -121,8 +137,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 same.append(100 * both >= SIMILAR_PERCENT * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    sets = one.mapInArrow(with_partners, "a long, b long, set_a binary").join(two.mapInArrow(full, "b long, set_b binary"), "b")
+    return stored(sets.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"), folder)
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -142,42 +158,34 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_W
     distinct = distinct.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["id"])
 
     lists = stored(inverted_lists(distinct), f"{folder}/lists")
-    listed = stored(lists.select("id").distinct(), f"{folder}/listed")
-    few = broadcast_if_small(listed, 16, MAX_LIST_BYTES)
-    sets = docs.join(few, docs["doc_id"] == few["id"], "left_semi")
-    sets = stored(_full_sets(sets, shingle_words).dropDuplicates(["id"]), f"{folder}/sets")
-    distinct = stored(distinct.join(few, "id", "left_semi"), f"{folder}/listed-sketches")
-
-    # Each document with the most typical member of each of its lists.
-    leader = lists.groupBy("value").agg(F.max(F.struct("typical", "id", "size", "kept", "mask_a", "mask_b")).alias("leader"))
-    pairs = lists.alias("l").join(leader.select("value", "leader.*").alias("m"), "value").where((F.col("l.id") != F.col("m.id")) & _plausible("l", "m"))
-    pairs = _estimated(pairs.select(F.col("l.id").alias("a"), F.col("m.id").alias("b")).distinct(), distinct)
-    best = pairs.groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", "best.b")
-    links = stored(_confirmed(best, sets), f"{folder}/leaders")
-    groups = _grouped(lists, links)
+    docs = docs.select("doc_id", "text")
+
+    # Each document with the most typical member of one of its lists.
+    leader = lists.groupBy("value").agg(F.max(F.struct("typical", *LISTED)).alias("leader")).select("value", "leader.*")
+    pairs = lists.alias("l").join(leader.alias("m"), "value").where((F.col("l.id") != F.col("m.id")) & _plausible("l", "m"))
+    best = pairs.groupBy(F.col("l.id").alias("a")).agg(F.max(F.struct(_common_bits("l", "m").alias("bits"), F.col("m.typical"), F.col("m.id").alias("b"))).alias("best"))
+    links = _confirmed(_estimated(best.select("a", "best.b"), distinct).select("a", "b"), docs, shingle_words, f"{folder}/leaders")
+    lists = stored(_grouped(lists, links), f"{folder}/grouped")
 
     # Each document with random members of its lists that are in other groups.
-    lists = stored(groups, f"{folder}/grouped")
-    drawn = [F.min(F.struct(F.xxhash64("id", "value", F.lit(k)).alias("draw"), "id", "size", "kept", "mask_a", "mask_b", "in_group")).alias(f"m{k}") for k in range(RANDOM_PARTNERS)]
+    drawn = [F.min(F.struct(F.xxhash64("id", "value", F.lit(k)).alias("draw"), *LISTED, "in_group")).alias(f"m{k}") for k in range(RANDOM_PARTNERS)]
     drawn = lists.groupBy("value").agg(*drawn, F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high")
     drawn = drawn.select("value", F.explode(F.array(*[f"m{k}" for k in range(RANDOM_PARTNERS)])).alias("m")).select("value", "m.*")
     pairs = lists.alias("l").join(drawn.alias("m"), "value").where((F.col("l.in_group") != F.col("m.in_group")) & _plausible("l", "m"))
-    pairs = _estimated(pairs.select(F.col("l.id").alias("a"), F.col("m.id").alias("b")).distinct(), distinct)
-    best = pairs.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("estimate", "b")), False), 1, RANDOM_PARTNERS).alias("best"))
-    more = stored(_confirmed(best.select("a", F.explode("best.b").alias("b")), sets), f"{folder}/random")
-    links = links.union(more)
-    joined = components(links, f"{folder}/known")
-    joined = stored(joined, f"{folder}/known-groups")
+    best = pairs.groupBy(F.col("l.id").alias("a")).agg(F.slice(F.sort_array(F.collect_set(F.struct(_common_bits("l", "m").alias("bits"), F.col("m.id").alias("b"))), False), 1, RANDOM_PARTNERS).alias("best"))
+    likely = _estimated(best.select("a", F.explode("best.b").alias("b")), distinct).where(F.col("estimate") * 100 >= SIMILAR_PERCENT - 10)
+    links = links.union(_confirmed(likely.select("a", "b"), docs, shingle_words, f"{folder}/random"))
+    joined = stored(components(links, f"{folder}/known"), f"{folder}/known-groups")
 
     # All pairs that are still in different groups.
     lists = lists.drop("in_group").join(joined.withColumnRenamed("component", "in_group"), "id", "left").withColumn("in_group", F.coalesce("in_group", "id"))
     mixed_lists = lists.groupBy("value").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select("value")
-    apart = lists.join(mixed_lists, "value").groupBy("id", "size", "kept", "mask_a", "mask_b", "in_group").agg(F.collect_set("value").alias("values"))
+    apart = lists.join(mixed_lists, "value").groupBy(*LISTED, "in_group").agg(F.collect_set("value").alias("values"))
     apart = stored(apart, f"{folder}/apart").withColumn("value", F.explode("values"))
     both = F.array_min(F.array_intersect("l.values", "m.values")) == F.col("l.value")  # a pair is made in one of its lists only
     pairs = apart.alias("l").join(apart.alias("m"), (F.col("l.value") == F.col("m.value")) & (F.col("l.id") < F.col("m.id")) & (F.col("l.in_group") != F.col("m.in_group")) & _plausible("l", "m") & both)
     pairs = _estimated(pairs.select(F.col("l.id").alias("a"), F.col("m.id").alias("b")).distinct(), distinct)
-    links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(stored(_confirmed(pairs.select("a", "b"), sets), f"{folder}/rest"))
+    links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_confirmed(pairs.select("a", "b"), docs, shingle_words, f"{folder}/rest"))
 
     found = components(links, f"{folder}/all")
     by_set = stored(classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), f"{folder}/components")

@@ -1,9 +1,9 @@
-"""coverwise: Spark jobs for mobile and broadband coverage data.
+"""coverwise: Spark jobs for cellular and broadband coverage data.
 
 The library turns drive-test measurements, a 1 km national grid and premises-level
 broadband releases into regional, grid and postcode products. Every public function
 takes and returns Spark DataFrames (or Columns), so the work is planned by Catalyst
-and runs distributed; nothing is collected to the driver.
+and runs distributed. Only small summaries reach the driver.
 
 Subpackages:
 

@@ -42,9 +42,14 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> D
     return kept.select(*[F.col(f"`{c}`") if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """Random sample: a row is kept with probability ``fraction``, by a hash of its values and ``seed``.
+
+    One seed gives the same rows however the data is partitioned. Equal rows are kept or
+    left together.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_quoted(df.columns)), 11) / F.lit(float(1 << 53))
+    return df.where(draw < fraction)
 
 
 def check_rules(

@@ -58,13 +58,7 @@ def member_status(lines: DataFrame, rows: DataFrame, malformed: DataFrame) -> Da
 def _write_by_member(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by archive and member, replacing only the member
     partitions present in ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*MEMBER_KEYS).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*MEMBER_KEYS).parquet(path)
 
 
 def write_regional_rows(rows: DataFrame, out: str) -> None:
@@ -104,16 +98,20 @@ def ingest_region(spark: SparkSession, lines: DataFrame, out: str, box: Box = RE
     write_regional_rows(rows, out)
     _write_by_member(malformed, f"{out}/quarantine")
     todo_members = todo.select(*MEMBER_KEYS).distinct()
-    kept = spark.read.parquet(f"{out}/rows").join(todo_members, list(MEMBER_KEYS), "left_semi")
-    bad = spark.read.parquet(f"{out}/quarantine").join(todo_members, list(MEMBER_KEYS), "left_semi")
-    _write_by_member(member_status(todo, kept, bad), f"{out}/status")
+    # The schema is given because a release may have no regional row or no malformed line.
+    kept = spark.read.schema(rows.schema).parquet(f"{out}/rows").join(todo_members, list(MEMBER_KEYS), "left_semi")
+    bad = spark.read.schema(malformed.schema).parquet(f"{out}/quarantine").join(todo_members, list(MEMBER_KEYS), "left_semi")
+    status = member_status(todo, kept, bad)
+    _write_by_member(status, f"{out}/status")
     mark_complete(todo_members, out)
-    return spark.read.parquet(f"{out}/status").join(todo_members, list(MEMBER_KEYS), "left_semi")
+    return spark.read.schema(status.schema).parquet(f"{out}/status").join(todo_members, list(MEMBER_KEYS), "left_semi")
 
 
 def read_regional(spark: SparkSession, out: str) -> DataFrame:
     """The written regional table with columns in declared order."""
-    return spark.read.parquet(f"{out}/rows").select(*REGIONAL_COLUMNS)
+    keys = "archive string, member string, line_no long, "
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in MEASUREMENT_SCHEMA.fields)
+    return spark.read.schema(keys + fields).parquet(f"{out}/rows").select(*REGIONAL_COLUMNS)
 
 
 # ------------------------------------------------------------------ header reports
@@ -160,7 +158,7 @@ def merge_releases(lines: DataFrame, box: Box = REGION_BOX) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landed_lines", balance=True)
+    return read_table(spark, folder, "landed_lines")
 
 
 def run_ingest_region_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from coverwise.sources.tables import read_table
 
 
 def _drive_tests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "drive_tests", balance=True)
+    return read_table(spark, folder, "drive_tests")
 
 
 def regional(drive_tests: DataFrame, box: Box = REGION_BOX) -> DataFrame:
@@ -71,8 +71,8 @@ def preview(drive_tests: DataFrame, n: int = 2, box: Box = REGION_BOX) -> DataFr
     return regional(drive_tests, box).limit(n)
 
 
-def sample_regional(drive_tests: DataFrame, fraction: float = 0.01, seed: int | None = 42, box: Box = REGION_BOX) -> DataFrame:
-    """Bernoulli sample of the regional rows; a seed makes it repeatable."""
+def sample_regional(drive_tests: DataFrame, fraction: float = 0.01, seed: int = 42, box: Box = REGION_BOX) -> DataFrame:
+    """Random sample of the regional rows; one seed gives one sample."""
     return sample_rows(regional(drive_tests, box), fraction, seed)
 
 

@@ -100,6 +100,9 @@ def postcode_rollup(
     if match_district:
         pts = points.withColumnsRenamed({"postcode": "_pc"})
         joined = groups.join(pts, (F.col("postcode") == F.col("_pc")) & (F.col(CODE) == F.col("ladcd"))).drop("_pc")
+        # A district's name is missing on some premises; they count with the rest of their district.
+        totals = [F.sum(name).alias(name) for _, name in STATUS_COLUMNS]
+        statuses = statuses.groupBy("postcode", CODE).agg(F.max(NAME).alias(NAME), *totals)
         sts = statuses.withColumnsRenamed({"postcode": "_pc", CODE: "_code"})
         joined = joined.join(sts, (F.col("postcode") == F.col("_pc")) & (F.col(CODE) == F.col("_code"))).drop("_pc", "_code")
     else:

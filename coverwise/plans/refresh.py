@@ -46,12 +46,7 @@ class GridMedianStore:
         rows = drive_tests.where(F.col("source_file").isin(releases))
         readings = _signal_readings(rows, self.grid, extra=["source_file"])
         hist = value_histogram(readings, ["source_file", "plan_no"], SIGNAL_COLUMNS).withColumnRenamed("source_file", "release")
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            hist.write.mode("overwrite").partitionBy("release").parquet(f"{self.root}/histograms")
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        hist.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("release").parquet(f"{self.root}/histograms")
         applied = [r for _, s in self.medians.log() for r in s.split(",")] + list(releases)
         stored = self._histograms().where(F.col("release").isin(applied))
         touched = stored.where(F.col("release").isin(releases)).select("plan_no").distinct()
@@ -74,7 +69,7 @@ def releases_in_order(drive_tests: DataFrame) -> list[str]:
 def run_grid_medians_release_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the store from all releases but the last two, add those one at a time,
     then rerun the last one (a no-op); return the stored table."""
-    drive_tests = read_table(spark, folder, "drive_tests", balance=True)
+    drive_tests = read_table(spark, folder, "drive_tests")
     grid = read_table(spark, folder, "grid_squares")
     store = GridMedianStore(spark, out or run_dir(spark, "grid_refresh"), grid)
     releases = releases_in_order(drive_tests)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-# Mobile networks measured in the drive tests, in column order.
+# Cellular networks measured in the drive tests, in column order.
 NETWORKS = ("3uk", "ee", "o2", "vf")
 
 # Per-network metric columns, in column order, named <metric>_top1_<network>.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -11,32 +10,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a file scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as a few large row groups is read by a few tasks only. When that
-    is the case the rows are hash-partitioned over the default parallelism by their
-    position in their file (``_metadata.file_path``, ``_metadata.row_index``): the
-    spread is even even when many rows are identical, needs no sort, and a retried
-    task reproduces it exactly. Filters and column pruning still apply below the
-    exchange. A scan already split into at least that many partitions (any large
-    table) is returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return df.repartition(target, position)
-
-
-def read_table(spark: SparkSession, folder: str, name: str, balance: bool = False) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``.
-
-    ``balance`` spreads a scan of few partitions (see :func:`balanced`); jobs set it
-    where the per-row work is heavy (projection, parsing, profiling).
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return balanced(df) if balance else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
@@ -44,7 +20,7 @@ def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
     return spark.table(qualified_name)
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int = 1) -> DataFrame:
+def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files as they land at ``path``.
 
     ``path`` is normally a folder that receives new files. A single file is also
@@ -55,7 +31,9 @@ def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_p
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)

@@ -224,34 +224,39 @@ def _decode_wkb(hex_text: str | None):
     pos = 0
 
     def header(pos):
+        """Byte order, geometry type, numbers per point, and where the content starts."""
         order = "<" if buf[pos] == 1 else ">"
-        (gtype,) = struct.unpack_from(order + "I", buf, pos + 1)
-        return order, gtype & 0xFFFF, pos + 5
+        (code,) = struct.unpack_from(order + "I", buf, pos + 1)
+        # Heights and measures are marked by high bits or by thousands; a high bit marks a leading SRID.
+        has_srid, plain = code & 0x20000000, code & 0x0FFFFFFF
+        extra = bool(code & 0x80000000) + bool(code & 0x40000000) + (0, 1, 1, 2)[plain // 1000 % 4]
+        return order, plain % 1000, 2 + extra, pos + (9 if has_srid else 5)
 
-    def polygon(pos, order):
+    def polygon(pos, order, size):
         (nrings,) = struct.unpack_from(order + "I", buf, pos)
         pos += 4
         rings = []
         for _ in range(nrings):
             (npts,) = struct.unpack_from(order + "I", buf, pos)
             pos += 4
-            rings.append(list(struct.unpack_from(order + "%dd" % (2 * npts), buf, pos)))
-            pos += 16 * npts
+            values = struct.unpack_from(order + "%dd" % (size * npts), buf, pos)
+            rings.append([v for k, v in enumerate(values) if k % size < 2])
+            pos += 8 * size * npts
         return rings, pos
 
-    order, gtype, pos = header(pos)
+    order, gtype, size, pos = header(pos)
     if gtype == 3:
-        rings, _ = polygon(pos, order)
+        rings, _ = polygon(pos, order, size)
         kind, parts = "POLYGON", [rings]
     elif gtype == 6:
         (nparts,) = struct.unpack_from(order + "I", buf, pos)
         pos += 4
         parts = []
         for _ in range(nparts):
-            porder, ptype, pos = header(pos)
+            porder, ptype, psize, pos = header(pos)
             if ptype != 3:
                 return None
-            rings, pos = polygon(pos, porder)
+            rings, pos = polygon(pos, porder, psize)
             parts.append(rings)
         kind = "MULTIPOLYGON"
     else:

@@ -9,11 +9,11 @@ readings does not overload one task.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coverwise.functions.dates import iso_date_or_null
 from coverwise.functions.geo import decode_wkb_hex, shape_area, shape_wkt, to_bng
@@ -21,7 +21,7 @@ from coverwise.functions.text import decimal_or_null
 from coverwise.operators.filters import within_box
 from coverwise.operators.medians import approx_medians, exact_medians
 from coverwise.operators.spatial import join_within
-from coverwise.schema import BNG_CRS, NETWORKS, QUALITY_COLUMNS, REGION_BOX, RSSI_COLUMNS, SIGNAL_COLUMNS, Box
+from coverwise.schema import BNG_CRS, NETWORKS, QUALITY_COLUMNS, REGION_BOX, REGION_DISTRICTS, RSSI_COLUMNS, SIGNAL_COLUMNS, Box
 from coverwise.sinks.layers import read_layer, write_layer
 from coverwise.sinks.tables import save_table, table_path
 from coverwise.session import run_dir
@@ -272,8 +272,11 @@ def run_decode_grid_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_grid_table(spark: SparkSession, folder: str, table_name: str | None = None, replace: bool = False) -> DataFrame:
-    """Store the ST grid table in the catalog (kept if it exists unless ``replace``)."""
-    name = table_name or "grid_st_" + run_dir(spark, "t").rsplit("-", 1)[-1]
+    """Store the ST grid table in the catalog (kept if it exists unless ``replace``).
+
+    Without ``table_name``, each input folder has a table of its own.
+    """
+    name = table_name or "grid_st_" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
     table = grid_table(read_table(spark, folder, "grid_squares"))
     return save_table(table, name, mode="replace" if replace else "keep", path=table_path(spark, name))
 
@@ -307,6 +310,28 @@ def run_save_table_modes(spark: SparkSession, folder: str, table_name: str | Non
     return save_table_modes(per_square, per_square.where(F.col("square") == GRID_PREFIX), name, table_path(spark, name))
 
 
+def postcode_connectivity(
+    postcode_points: DataFrame, grid_squares: DataFrame, drive_tests: DataFrame, fixed_coverage: DataFrame, districts: Sequence[str] = REGION_DISTRICTS
+) -> DataFrame:
+    """Mobile signal and fixed coverage of every postcode of the region.
+
+    The signal is that of the postcode's ST square. A postcode without a square, readings
+    or coverage keeps its row with NULLs; differing coverage rows give one row each.
+    """
+    region = postcode_points.where(F.col("admin_district_code").isin(list(districts)))
+    placed = join_within(to_bng(region.select("postcode", "lat", "lon"), "lat", "lon"), grid_shapes(grid_squares)).select("postcode", "plan_no")
+    medians = exact_medians(_signal_readings(drive_tests, grid_squares), ["plan_no"], RSSI_COLUMNS)
+    fixed = fixed_coverage.select(F.col("postcode_space").alias("postcode"), "matched_premises", "gigabit_pct").distinct()
+    joined = region.join(placed, "postcode", "left").join(medians, "plan_no", "left").join(fixed, "postcode", "left")
+    return joined.select("postcode", F.col("admin_district_code").alias("ladcd"), "plan_no", *RSSI_COLUMNS, "matched_premises", "gigabit_pct")
+
+
+def run_postcode_connectivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Median signal per network and fixed-line coverage of every postcode of the region."""
+    drive_tests, grid_squares = _tables(spark, folder)
+    return postcode_connectivity(read_table(spark, folder, "postcode_points"), grid_squares, drive_tests, read_table(spark, folder, "fixed_coverage"))
+
+
 LAYER_COLUMNS = ["plan_no", *SIGNAL_COLUMNS, "geometry_wkt", "crs"]
 
 
@@ -322,10 +347,3 @@ def run_grid_signal_layer_export(spark: SparkSession, folder: str, out: str | No
     layer = grid_signal_layer(*_tables(spark, folder)).drop("crs")
     write_layer(layer, path, wkt_col="geometry_wkt", crs=BNG_CRS, fmt="parquet", wkb_hex_col="shape")
     return read_layer(spark, path).select(*LAYER_COLUMNS)
-
-
-MEDIAN_SCHEMA = T.StructType(
-    [T.StructField("plan_no", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in SIGNAL_COLUMNS]
-    + [T.StructField("shape", T.StringType())]
-)

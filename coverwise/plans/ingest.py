@@ -13,23 +13,27 @@ left behind. The result after any number of interrupted runs equals one clean ru
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverwise.operators.broadcast import broadcast_if_small
 from coverwise.operators.filters import box_predicate
-from coverwise.operators.union import union_relaxed
 from coverwise.schema import MEASUREMENT_SCHEMA, REGION_BOX, Box
-from coverwise.session import run_dir
+from coverwise.session import run_dir, stored
 from coverwise.sinks.tables import path_exists
 from coverwise.sources.landed import (
     MEMBER_KEYS,
     csv_lines,
     infer_member_types,
+    malformed,
     member_headers,
     member_line_counts,
+    merged_types,
     parse_members,
-    typed_members,
+    parsed_lines,
+    well_formed,
 )
 from coverwise.sources.tables import read_table
 
@@ -38,21 +42,18 @@ REGIONAL_COLUMNS = ["archive", "member", "line_no", *[f.name for f in MEASUREMEN
 
 def regional_rows(lines: DataFrame, box: Box = REGION_BOX) -> tuple[DataFrame, DataFrame]:
     """Parsed rows inside the box, and the malformed lines."""
-    rows, malformed = parse_members(lines, MEASUREMENT_SCHEMA)
-    return rows.where(box_predicate(box)), malformed
-
-
-def member_status(lines: DataFrame, rows: DataFrame, malformed: DataFrame) -> DataFrame:
-    """Per CSV member: lines read (header included), rows kept, lines quarantined."""
-    kept = rows.groupBy(*MEMBER_KEYS).agg(F.count(F.lit(1)).alias("rows_kept"))
-    bad = malformed.groupBy(*MEMBER_KEYS).agg(F.count(F.lit(1)).alias("lines_quarantined"))
-    status = member_line_counts(lines).join(kept, list(MEMBER_KEYS), "left").join(bad, list(MEMBER_KEYS), "left")
-    return status.select(
-        *MEMBER_KEYS,
-        "lines_read",
-        F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"),
-        F.coalesce("lines_quarantined", F.lit(0)).alias("lines_quarantined"),
-    )
+    rows, bad = parse_members(lines, MEASUREMENT_SCHEMA)
+    return rows.where(box_predicate(box)), bad
+
+
+def member_status(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per CSV member: lines read (header included), rows kept, lines quarantined.
+
+    ``parsed`` holds the rows kept and the malformed lines.
+    """
+    found = parsed.groupBy(*MEMBER_KEYS).agg(F.count_if(F.col("reason").isNull()).alias("rows_kept"), F.count("reason").alias("lines_quarantined"))
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("rows_kept", "lines_quarantined")}
+    return member_line_counts(lines).join(found, list(MEMBER_KEYS), "left").withColumns(counts)
 
 
 def _write_by_member(df: DataFrame, path: str) -> None:
@@ -94,17 +95,18 @@ def ingest_region(spark: SparkSession, lines: DataFrame, out: str, box: Box = RE
         todo = todo.join(broadcast_if_small(done, bytes_per_row=512), list(MEMBER_KEYS), "left_anti")
     if members is not None:
         todo = todo.join(members.select(*MEMBER_KEYS).distinct(), list(MEMBER_KEYS), "left_semi")
-    rows, malformed = regional_rows(todo, box)
-    write_regional_rows(rows, out)
-    _write_by_member(malformed, f"{out}/quarantine")
-    todo_members = todo.select(*MEMBER_KEYS).distinct()
-    # The schema is given because a release may have no regional row or no malformed line.
-    kept = spark.read.schema(rows.schema).parquet(f"{out}/rows").join(todo_members, list(MEMBER_KEYS), "left_semi")
-    bad = spark.read.schema(malformed.schema).parquet(f"{out}/quarantine").join(todo_members, list(MEMBER_KEYS), "left_semi")
-    status = member_status(todo, kept, bad)
+    # Kept on disk while rows, quarantine and status are written, so each line is parsed once.
+    parsed = parsed_lines(todo, MEASUREMENT_SCHEMA).where(F.col("reason").isNotNull() | box_predicate(box)).persist(StorageLevel.DISK_ONLY)
+    write_regional_rows(well_formed(parsed), out)
+    _write_by_member(malformed(parsed), f"{out}/quarantine")
+    status = member_status(todo, parsed)
     _write_by_member(status, f"{out}/status")
-    mark_complete(todo_members, out)
-    return spark.read.schema(status.schema).parquet(f"{out}/status").join(todo_members, list(MEMBER_KEYS), "left_semi")
+    parsed.unpersist()
+    todo_members = todo.select(*MEMBER_KEYS).distinct()
+    done_now = stored(todo_members, run_dir(spark, "ingested"))
+    mark_complete(done_now, out)
+    # The schema is given because there may be no member at all.
+    return spark.read.schema(status.schema).parquet(f"{out}/status").join(done_now, list(MEMBER_KEYS), "left_semi")
 
 
 def read_regional(spark: SparkSession, out: str) -> DataFrame:
@@ -134,23 +136,16 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
 
 
 def merge_releases(lines: DataFrame, box: Box = REGION_BOX) -> DataFrame:
-    """Regional rows of every member, each typed by inference from its own values,
-    unioned by column name with conflicting types widened.
+    """Regional rows of every member in one table, merged by column name.
 
-    The inferred schema of each member (one row per member column) is the only
-    data brought to the driver; members sharing a schema are read by one scan.
+    Column types are inferred from the values and widened where members differ. One
+    type per column name is all that reaches the driver; then one scan reads all members.
     """
-    types = infer_member_types(lines)
-    listed = (
-        types.groupBy(*MEMBER_KEYS)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols"))
-        .collect()
-    )
-    member_types = [(r["archive"], r["member"], [(c["column_name"], c["inferred_type"]) for c in r["cols"]]) for r in listed]
-    frames = typed_members(lines, member_types)
-    merged = union_relaxed(frames)
-    lat = F.col("latitude").cast("double")
-    lon = F.col("longitude").cast("double")
+    types = [(r["column_name"], r["type"]) for r in merged_types(infer_member_types(lines)).collect()]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in types])
+    rows, _ = parse_members(lines, schema)
+    merged = rows.select(*MEMBER_KEYS, "line_no", *[F.col(f"`{name}`").try_cast(t).alias(name) for name, t in types])
+    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
     return merged.where(lat.between(box.lat_min, box.lat_max) & lon.between(box.lon_min, box.lon_max))
 
 
@@ -192,8 +187,8 @@ def run_ingest_region_restart(spark: SparkSession, folder: str, out: str | None
 def run_parse_typed_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All well-formed data lines with the declared schema, strictly typed; malformed
     lines are written under ``out/malformed``."""
-    rows, malformed = parse_members(_lines(spark, folder), MEASUREMENT_SCHEMA, strict=True)
-    malformed.write.parquet(f"{out or run_dir(spark, 'parse_typed_lines')}/malformed")
+    rows, bad = parse_members(_lines(spark, folder), MEASUREMENT_SCHEMA, strict=True)
+    bad.write.parquet(f"{out or run_dir(spark, 'parse_typed_lines')}/malformed")
     return rows.select(*REGIONAL_COLUMNS)
 
 

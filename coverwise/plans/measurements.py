@@ -16,9 +16,9 @@ from coverwise.functions.text import MINUS_DECIMAL, SIGNED_DECIMAL, has_cleaner_
 from coverwise.operators.filters import box_predicate, within_box
 from coverwise.operators.medians import exact_medians
 from coverwise.operators.profile import approx_distinct_all, describe, summarize
-from coverwise.operators.rows import check_rules, dedupe, duplicate_groups, sample_rows
+from coverwise.operators.rows import check_rules, copy_groups, dedupe, duplicate_groups, sample_rows
 from coverwise.schema import EXPLORATORY_BOX, NETWORKS, REGION_BOX, RSSI_COLUMNS, Box
-from coverwise.session import run_dir
+from coverwise.session import run_dir, stored
 from coverwise.sinks.files import write_parquet
 from coverwise.sources.tables import read_table
 
@@ -185,15 +185,19 @@ def measurement_rules() -> dict:
     }
 
 
-def validate_measurements(drive_tests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rule counts, valid rows and quarantined rows (see :func:`check_rules`)."""
-    return check_rules(drive_tests, measurement_rules(), repeat_rule="exact_repeat")
+def validate_measurements(drive_tests: DataFrame, groups_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rule counts, valid rows and quarantined rows (see :func:`check_rules`).
+
+    Identical rows are grouped once, into ``groups_folder``; all three results read it.
+    """
+    groups = stored(copy_groups(drive_tests, "_copies"), groups_folder)
+    return check_rules(groups, measurement_rules(), repeat_rule="exact_repeat", copies_col="_copies")
 
 
 def run_validate_measurements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write valid and quarantined readings under ``out``; return the rule counts."""
     root = out or run_dir(spark, "validate_measurements")
-    counts, valid, quarantine = validate_measurements(_drive_tests(spark, folder))
+    counts, valid, quarantine = validate_measurements(_drive_tests(spark, folder), run_dir(spark, "measurement_groups"))
     write_parquet(valid, f"{root}/valid")
     write_parquet(quarantine, f"{root}/quarantine")
     return counts

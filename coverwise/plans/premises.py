@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coverwise.functions.flags import flag_count, flag_percent, parse_flag
 from coverwise.functions.text import geo_point_label, string_list
-from coverwise.operators.pivot import pivot_counts
+from coverwise.operators.broadcast import broadcast_if_small
+from coverwise.operators.pivot import discovered_values, pivot_counts
 from coverwise.operators.rows import check_rules, copy_groups
 from coverwise.schema import REGION_DISTRICTS, ROLLUP_FLAGS, SCHEMES, STATUS_COLUMNS, STATUSES
-from coverwise.session import run_dir
+from coverwise.session import run_dir, stored
 from coverwise.sinks.files import read_csv_export, write_csv, write_parquet
 from coverwise.sinks.tables import save_table, table_path
 from coverwise.sources.tables import read_table
@@ -172,26 +172,53 @@ def multi_district_postcodes(premises: DataFrame) -> DataFrame:
     )
 
 
+def subsidy_status_table(premises: DataFrame, statuses: list[str], districts=REGION_DISTRICTS) -> DataFrame:
+    """Premises per region postcode and district, with one count column named after each of ``statuses``."""
+    region = premises.where(F.col(CODE).isin(list(districts)))
+    return pivot_counts(region, ["postcode", CODE, NAME], "subsidy_control_status", [(s, s) for s in statuses])
+
+
+def subsidy_contract_progress(premises: DataFrame) -> DataFrame:
+    """Premises, those with gigabit, districts and coverage dates of each subsidised contract.
+
+    A premises counts in every scheme that it is in. Only the gis scheme has coverage dates.
+    """
+    date = F.col("bduk_gis_final_coverage_date")
+    schemes = [
+        F.struct(
+            F.lit(s).alias("scheme"), F.col(f"bduk_{s}_supplier").alias("supplier"), F.col(f"bduk_{s}_contract_name").alias("contract_name"),
+            F.col(f"bduk_{s}").alias("included"), (date if s == "gis" else F.lit(None).cast("date")).alias("date"),
+        )
+        for s in SCHEMES
+    ]
+    contracts = premises.select("uprn", CODE, "current_gigabit", F.inline(F.array(*schemes))).where("included")
+    return contracts.groupBy("scheme", "supplier", "contract_name").agg(
+        F.count_distinct("uprn").alias("premises"),
+        F.count_distinct(F.when(F.col("current_gigabit"), F.col("uprn"))).alias("gigabit"),
+        F.count_distinct(CODE).alias("districts"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
 # Postcode in the standard upper-case form: outward code, one space, digit and two letters.
 POSTCODE_FORM = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}$"
 
 
-def validate_premises(premises: DataFrame, districts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def validate_premises(premises: DataFrame, districts: DataFrame, groups_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rule counts, valid rows and quarantine for a 2025-layout release.
 
-    ``unknown_district`` and ``conflicting_uprn`` need other rows; both are joined
-    in as flags (known district codes, and the number of distinct rows per uprn)
-    after identical rows are collapsed, before the row rules run.
+    Identical rows are grouped once, into ``groups_folder``; all three results read it.
+    ``unknown_district`` and ``conflicting_uprn`` need other rows: the known district codes
+    and the few premises ids with differing rows are joined in, broadcast if small.
     """
     cols = premises.columns
+    grouped = stored(copy_groups(premises, "_copies"), groups_folder)
     known = districts.select(F.col("ladcd").alias("_code"), F.lit(True).alias("_known")).distinct()
-    # identical rows collapse first (combined on the map side), so a row repeated
-    # many times is one row in the joins below
-    grouped = copy_groups(premises, "_copies")
-    per_uprn = grouped.groupBy("uprn").agg(F.count(F.lit(1)).alias("_variants"))
+    conflicts = grouped.groupBy(F.col("uprn").alias("_uprn")).agg(F.count(F.lit(1)).alias("_variants")).where("_variants > 1")
     flagged = (
-        grouped.join(known, grouped[CODE] == known["_code"], "left")
-        .join(per_uprn, "uprn", "left")
+        grouped.join(broadcast_if_small(known, 64), F.col(CODE) == F.col("_code"), "left")
+        .join(broadcast_if_small(conflicts, 32), F.col("uprn") == F.col("_uprn"), "left")
         .select(*cols, "_copies", F.coalesce("_known", F.lit(False)).alias("_known"), F.col("_variants"))
     )
     rules = {
@@ -262,24 +289,26 @@ def run_multi_district_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 def run_validate_premises(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the quarantine (and valid rows) under ``out``; return the rule counts."""
     root = out or run_dir(spark, "validate_premises")
-    counts, valid, quarantine = validate_premises(_t(spark, folder, "uprn_release_2025"), _t(spark, folder, "districts"))
+    counts, valid, quarantine = validate_premises(
+        _t(spark, folder, "uprn_release_2025"), _t(spark, folder, "districts"), run_dir(spark, "premises_groups")
+    )
     write_parquet(quarantine, f"{root}/quarantine")
     write_parquet(valid, f"{root}/valid")
     return counts
 
 
-PREMISES_2025_SCHEMA = T.StructType(
-    [
-        T.StructField("uprn", T.LongType()),
-        T.StructField("postcode", T.StringType()),
-        T.StructField(CODE, T.StringType()),
-        T.StructField(NAME, T.StringType()),
-        T.StructField("subsidy_control_status", T.StringType()),
-        *[T.StructField(f, T.BooleanType()) for f in ("current_gigabit", "future_gigabit", "bduk_gis", "bduk_vouchers", "bduk_superfast", "bduk_hubs")],
-        T.StructField("bduk_gis_final_coverage_date", T.DateType()),
-        *[T.StructField(f"bduk_{s}_{k}", T.StringType()) for s in SCHEMES for k in ("supplier", "contract_name")],
-    ]
-)
+def run_subsidy_status_pivot(spark: SparkSession, folder: str, table_name: str = "subsidy_status_counts") -> DataFrame:
+    """Store the status counts per region postcode and district, a column for every status found, and list the table's cells."""
+    premises = _t(spark, folder, "uprn_release_2025")
+    statuses = discovered_values(premises, "subsidy_control_status")
+    table = save_table(subsidy_status_table(premises, statuses), table_name, mode="replace", path=table_path(spark, table_name))
+    cells = F.map_from_arrays(F.array(*map(F.lit, statuses)), F.array(*[F.col(f"`{s}`") for s in statuses]))
+    return table.select("postcode", CODE, NAME, F.explode(cells).alias("status", "premises"))
+
+
+def run_subsidy_contract_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each subsidised broadband contract has come: premises, gigabit, districts, dates."""
+    return subsidy_contract_progress(_t(spark, folder, "uprn_release_2025"))
 
 
 def premises_csv_round_trip(spark: SparkSession, premises: DataFrame, out: str) -> DataFrame:

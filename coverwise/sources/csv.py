@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverwise.operators.union import union_relaxed
@@ -25,14 +26,23 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
 
     With ``schema``: declared types, and the header must name the declared columns
     in order; ``strict`` makes an unparsable value an error rather than NULL.
-    Without: types inferred from the values (an extra pass over the data).
+    Without: types inferred from the values (an extra pass over the data). Several
+    files must then have the same header, as columns are matched by position; see
+    :func:`read_csv_by_name` for others.
     """
+    paths = path if isinstance(path, str) else list(path)
     reader = spark.read.option("header", "true").option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false").option("mode", "FAILFAST" if strict else "PERMISSIVE")
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path if isinstance(path, str) else list(path))
+        return reader.csv(paths)
+    found = reader.option("inferSchema", "true").csv(paths)
+    if len(found.inputFiles()) > 1:
+        starts = spark.read.text(paths).where("_metadata.file_block_start = 0")
+        first = starts.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n"))
+        headers = first.groupBy("file").agg(F.min_by("value", "n").alias("header")).select("header").distinct()
+        if len(headers.take(2)) > 1:
+            raise ValueError("the files have different headers; read them with read_csv_by_name")
+    return found
 
 
 def read_csv_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -11,17 +11,15 @@ extra still map correctly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coverwise.operators.broadcast import DEFAULT_MAX_BROADCAST_BYTES
+from coverwise.operators.broadcast import broadcast_if_small
 
-# Split on commas that are followed by an even number of double quotes, i.e. that
-# lie outside a quoted field.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it. Commas between double quotes belong to the field; a quote
+# that is never closed reaches to the end of the line.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 LINES_SCHEMA = T.StructType(
     [
@@ -49,37 +47,23 @@ def without_cr(c) -> Column:
 def split_fields(text: Column) -> Column:
     """CSV fields of one line: commas inside double quotes do not split, outer quotes
     are removed and a doubled quote inside them is one quote. An empty field is NULL."""
-    raw = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
+        inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(f), F.lit(""))
 
     return F.transform(raw, unquote)
 
 
-def field_count(text: Column) -> Column:
-    """Number of fields of a CSV line: commas outside quoted sections, plus one."""
-    return F.size(F.split(F.regexp_replace(text, '"[^"]*"', ""), ",", -1))
-
-
-def csv_fields(text: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array of strings, parsed by
-    Spark's CSV parser: quotes removed, doubled quotes unescaped, empty as NULL."""
-    ddl = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(text, ddl, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
-
-
-def with_fields(data: DataFrame, width: int) -> DataFrame:
-    """Add ``fields`` (see :func:`csv_fields`) and ``n_fields``, computed once per line.
+def with_fields(data: DataFrame) -> DataFrame:
+    """Add ``fields`` (see :func:`split_fields`), computed once per line.
 
     The one-row generator keeps the optimizer from copying the parse into every
     filter and column that uses it.
     """
-    packed = F.struct(csv_fields(F.col("text"), width).alias("fields"), field_count(F.col("text")).alias("n_fields"))
-    return data.select(*data.columns, F.inline(F.array(packed)))
+    return data.select(*data.columns, F.inline(F.array(F.struct(split_fields(F.col("text")).alias("fields")))))
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -102,25 +86,21 @@ def header_positions(headers: DataFrame, schema: T.StructType) -> DataFrame:
 HEADER_BYTES = 4096
 
 
-def attach_headers(data_lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, int]:
-    """Join data lines to their member's header, and return the widest header.
+def data_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines of CSV members with their ``fields``, their member's header and the ``reason`` why a line is malformed.
 
-    One small job counts the headers (line 1 of each member; with lines stored in
-    member order Parquet statistics skip the other row groups) and finds the widest;
-    the header side is broadcast when the count shows it is small.
+    The headers, one small row per member, are broadcast when their count allows.
     """
-    stats = headers.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("names")).alias("w")).first()
-    n, width = stats["n"], stats["w"] or 1
-    side = F.broadcast(headers) if n * HEADER_BYTES <= DEFAULT_MAX_BROADCAST_BYTES else headers
-    return data_lines.join(side, list(MEMBER_KEYS), "inner"), width
+    data = csv_lines(lines).where(F.col("line_no") > 1).join(broadcast_if_small(headers, HEADER_BYTES), list(MEMBER_KEYS))
+    return with_fields(data).withColumn("reason", malformed_reason())
 
 
-def malformed_reason(text: Column, header: Column, n_fields: Column, names: Column) -> Column:
+def malformed_reason() -> Column:
     """Why a data line cannot be read, or NULL when it is well formed."""
     return (
-        F.when(F.trim(text) == "", F.lit("blank_line"))
-        .when(text == header, F.lit("repeated_header"))
-        .when(n_fields != F.size(names), F.lit("field_count"))
+        F.when(F.trim("text") == "", F.lit("blank_line"))
+        .when(F.col("text") == F.col("header"), F.lit("repeated_header"))
+        .when(F.size("fields") != F.size("names"), F.lit("field_count"))
     )
 
 
@@ -141,31 +121,40 @@ def typed_value(field: Column, dtype: T.DataType, strict: bool, where: Column |
     return parsed
 
 
-def parse_members(lines: DataFrame, schema: T.StructType, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse every data line of every CSV member into the declared ``schema``.
-
-    Returns ``(rows, malformed)``. ``rows`` has ``archive``, ``member``, ``line_no``
-    and the declared columns, mapped by header name (missing columns NULL, unknown
-    ones ignored). Unparsable values are NULL, or stop the job naming archive,
-    member and line when ``strict``. ``malformed`` has ``archive``, ``member``,
-    ``line_no``, ``line`` and ``reason`` for blank lines, repeated headers and lines
-    whose field count differs from the header's.
+def parsed_lines(lines: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
+    """Every data line of every CSV member, parsed once into the declared ``schema``.
+
+    One row per line: ``archive``, ``member``, ``line_no``, the declared columns (by
+    header name; missing columns NULL, unknown ones ignored), and for blank lines,
+    repeated headers and lines whose field count differs from the header's also ``line``
+    and ``reason``. Unparsable values are NULL, or stop the job naming archive, member
+    and line when ``strict``.
     """
-    csv = csv_lines(lines)
-    headers = header_positions(member_headers(lines), schema)
-    data, width = attach_headers(csv.where(F.col("line_no") > 1), headers)
-    data = with_fields(data, width)
-    data = data.withColumn("reason", malformed_reason(F.col("text"), F.col("header"), F.col("n_fields"), F.col("names")))
-    malformed = data.where(F.col("reason").isNotNull()).select(*MEMBER_KEYS, "line_no", "line", "reason")
-    good = data.where(F.col("reason").isNull())
+    data = data_fields(lines, header_positions(member_headers(lines), schema))
+    good = F.col("reason").isNull()
     where = F.concat(F.lit(" in "), F.col("archive"), F.lit("/"), F.col("member"), F.lit(" line "), F.col("line_no").cast("string"))
     cols = []
     for i, f in enumerate(schema.fields):
         pos = F.col(f"_pos_{i}")
-        field = F.when(pos > 0, F.try_element_at("fields", F.greatest(pos, F.lit(1))))
+        field = F.when(good & (pos > 0), F.try_element_at("fields", F.greatest(pos, F.lit(1))))
         cols.append(typed_value(field, f.dataType, strict, where).alias(f.name))
-    rows = good.select(*MEMBER_KEYS, "line_no", *cols)
-    return rows, malformed
+    return data.select(*MEMBER_KEYS, "line_no", F.when(~good, F.col("line")).alias("line"), "reason", *cols)
+
+
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`parsed_lines` that hold values."""
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def malformed(parsed: DataFrame) -> DataFrame:
+    """The lines of :func:`parsed_lines` that could not be read, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(*MEMBER_KEYS, "line_no", "line", "reason")
+
+
+def parse_members(lines: DataFrame, schema: T.StructType, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Well-formed rows and malformed lines of :func:`parsed_lines`."""
+    parsed = parsed_lines(lines, schema, strict)
+    return well_formed(parsed), malformed(parsed)
 
 
 def member_line_counts(lines: DataFrame) -> DataFrame:
@@ -175,10 +164,6 @@ def member_line_counts(lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ type inference
 
-# Inferred types, narrowest first; a column takes the first type all its values fit.
-_INFER_ORDER = ("int", "bigint", "double", "boolean", "date", "string")
-
-
 def infer_member_types(lines: DataFrame) -> DataFrame:
     """Type of every column of every CSV member, inferred from its values.
 
@@ -188,12 +173,8 @@ def infer_member_types(lines: DataFrame) -> DataFrame:
     only. The work is one aggregation over (member, position), combined on the map
     side, so large members spread over all tasks.
     """
-    csv = csv_lines(lines)
-    headers = member_headers(lines)
-    data, width = attach_headers(csv.where(F.col("line_no") > 1), headers)
-    data = with_fields(data, width)
-    data = data.where(malformed_reason(F.col("text"), F.col("header"), F.col("n_fields"), F.col("names")).isNull())
-    cells = data.select(*MEMBER_KEYS, "names", F.posexplode(F.slice("fields", 1, F.size("names"))).alias("pos", "value"))
+    data = data_fields(lines, member_headers(lines)).where(F.col("reason").isNull())
+    cells = data.select(*MEMBER_KEYS, "names", F.posexplode("fields").alias("pos", "value"))
     v = F.col("value")
     present = v.isNotNull()
     is_int = v.rlike(r"^[+-]?[0-9]+$")
@@ -231,29 +212,21 @@ def infer_member_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_members(lines: DataFrame, member_types: Sequence[tuple[str, str, Sequence[tuple[str, str]]]]) -> list[DataFrame]:
-    """One DataFrame per distinct member schema, typed by inference.
+def merged_types(member_types: DataFrame) -> DataFrame:
+    """One type per column name that holds the values of all members: ``column_name``, ``type``.
 
-    ``member_types`` lists ``(archive, member, [(column, type), ...])``. Members with
-    equal schemas share one scan, so the number of union branches is the number of
-    distinct schemas, not of files.
+    Numbers widen to the widest number; other conflicts become string. Members without
+    any value in a column have no say in its type. ``member_types`` is the result of
+    :func:`infer_member_types`. Ordered by first position.
     """
-    by_schema: dict[tuple, list[tuple[str, str]]] = {}
-    for archive, member, cols in member_types:
-        by_schema.setdefault(tuple(cols), []).append((archive, member))
-    csv = csv_lines(lines)
-    headers = member_headers(lines)
-    data, width = attach_headers(csv.where(F.col("line_no") > 1), headers)
-    data = with_fields(data, width)
-    data = data.where(malformed_reason(F.col("text"), F.col("header"), F.col("n_fields"), F.col("names")).isNull())
-    out = []
-    for cols, members in by_schema.items():
-        member_filter = F.lit(False)
-        for archive, member in members:
-            member_filter = member_filter | ((F.col("archive") == archive) & (F.col("member") == member))
-        typed = [
-            (F.try_element_at("fields", F.lit(i + 1)) if t == "string" else F.try_element_at("fields", F.lit(i + 1)).try_cast(t)).alias(name)
-            for i, (name, t) in enumerate(cols)
-        ]
-        out.append(data.where(member_filter).select(*MEMBER_KEYS, "line_no", *typed))
-    return out
+    seen = F.collect_set(F.when(F.col("values") > 0, F.col("inferred_type")))
+    by_name = member_types.groupBy("column_name").agg(seen.alias("seen"), F.min("position").alias("position"))
+    among = lambda *types: F.size(F.array_except("seen", F.array(*map(F.lit, types)))) == 0
+    merged = (
+        F.when(F.size("seen") == 0, F.lit("string"))
+        .when(F.size("seen") == 1, F.get("seen", F.lit(0)))
+        .when(among("int", "bigint"), F.lit("bigint"))
+        .when(among("int", "bigint", "double"), F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+    return by_name.orderBy("position", "column_name").select("column_name", merged.alias("type"))

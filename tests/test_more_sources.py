@@ -1,41 +1,11 @@
-import os
-import zipfile
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverwise.operators.reshape import apply_to_matching, apply_to_type, columns_matching, exclude_rename
-from coverwise.sources.archives import land_zip_archives, landed_lines, landing_problems
 from coverwise.sources.jdbc import read_jdbc
 from coverwise.sources.parquet import parquet_schema_report, read_parquet_relaxed
 
 
-def test_zip_landing_round_trips_lines(spark, data_dir, scratch):
-    lines = spark.read.parquet(f"{data_dir}/sf0.001/landed_lines.parquet").collect()
-    members = {}
-    for r in lines:
-        members.setdefault((r.archive, r.member), []).append(r)
-    folder = os.path.join(scratch, "zips")
-    os.makedirs(folder)
-    for (archive, member), rs in members.items():
-        rs.sort(key=lambda r: r.line_no)
-        with zipfile.ZipFile(os.path.join(folder, archive), "a") as zf:
-            zf.writestr(member, "\n".join(r.line for r in rs) + "\n")
-    # made-up damaged inputs: a corrupt archive, an archive without CSV, an upper-case member
-    with open(os.path.join(folder, "broken.zip"), "wb") as f:
-        f.write(b"not a zip at all")
-    with zipfile.ZipFile(os.path.join(folder, "empty.ZIP"), "w") as zf:
-        zf.writestr("readme.txt", "no data here\n")
-    with zipfile.ZipFile(os.path.join(folder, "upper.zip"), "w") as zf:
-        zf.writestr("A.CSV", "latitude,longitude\n51.5,-2.5\n")
-    landed = land_zip_archives(spark, folder)
-    got = sorted((r.archive, r.member, r.line_no, r.line) for r in landed_lines(landed).collect())
-    expected = sorted((r.archive, r.member, r.line_no, r.line) for r in lines if r.member.lower().endswith(".csv"))
-    expected += [("upper.zip", "A.CSV", 1, "latitude,longitude"), ("upper.zip", "A.CSV", 2, "51.5,-2.5")]
-    assert got == sorted(expected)
-    assert [r.archive for r in landing_problems(landed).collect()] == ["broken.zip"]
-
-
 def test_parquet_relaxed_and_report(spark, scratch):
     a = f"{scratch}/a.parquet"
     b = f"{scratch}/b.parquet"

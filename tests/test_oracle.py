@@ -37,6 +37,8 @@ QUERIES = {
     "coverage_extract": opendata.run_coverage_extract,
     "validate_measurements": measurements.run_validate_measurements,
     "validate_premises": premises.run_validate_premises,
+    "subsidy_status_pivot": premises.run_subsidy_status_pivot,
+    "subsidy_contract_progress": premises.run_subsidy_contract_progress,
     "premises_csv_round_trip": premises.run_premises_csv_round_trip,
     "subsidy_extract": opendata.run_subsidy_extract,
     "archive_header_check": ingest.run_archive_header_check,

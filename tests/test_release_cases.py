@@ -100,10 +100,11 @@ def test_existing_grid_table_is_kept(spark, sf01):
     assert sum(t.name.startswith("grid_st_") for t in spark.catalog.listTables()) == 1
 
 
-def test_every_regional_postcode_has_its_connectivity(spark, sf01):
-    found = grid.run_postcode_connectivity(spark, sf01)
-    medians = {r.plan_no: r.rssi_top1_ee for r in grid.run_grid_signal_medians(spark, sf01).collect()}
-    points = read_table(spark, sf01, "postcode_points").where("admin_district_code between 'E06000022' and 'E06000025'")
+def test_every_regional_postcode_has_its_connectivity(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")  # smaller tables have no readings near a postcode
+    found = grid.run_postcode_connectivity(spark, folder)
+    medians = {r.plan_no: r.rssi_top1_ee for r in grid.run_grid_signal_medians(spark, folder).collect()}
+    points = read_table(spark, folder, "postcode_points").where("admin_district_code between 'E06000022' and 'E06000025'")
     rows = found.collect()
     assert {r.postcode for r in rows} == {r.postcode for r in points.collect()}
     assert all(r.rssi_top1_ee == medians.get(r.plan_no) for r in rows) and any(r.rssi_top1_ee for r in rows)

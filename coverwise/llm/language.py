@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.llm.text import sliced
@@ -23,9 +23,9 @@ from coverwise.sources.tables import read_table
 
 ORDER = 5
 CHARACTER_BITS = 12
-# Counts are kept in this many slots per language and order, which bounds the models
-# (16 bytes a slot) whatever the corpus; sequences that share a slot share their count.
-SLOTS = 1 << 20
+# Counts are kept in 2 to the power of this slots per language and order, which bounds the
+# models (8 or 12 bytes a slot) whatever the corpus; sequences that share a slot share their count.
+SLOT_BITS = 19
 UNKNOWN = "und"
 # Share of learnt texts that each language's limit on cross-entropy accepts.
 ACCEPTED = 0.999
@@ -71,7 +71,7 @@ def slot(order: int, sequences: np.ndarray) -> np.ndarray:
     """Slot of packed sequences of ``order`` characters."""
     with np.errstate(over="ignore"):
         mixed = (sequences + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(44)
+        return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)
 
 
 def slot_counts(counts: DataFrame) -> DataFrame:
@@ -100,27 +100,39 @@ def slot_counts(counts: DataFrame) -> DataFrame:
     return every.mapInArrow(slots, every.schema).groupBy("lang", "width", "sequence").agg(*[F.sum(c).alias(c) for c in ("n", "total", "kinds")])
 
 
+def sorted_arrays(counts: DataFrame) -> DataFrame:
+    """The tables of :func:`slot_counts` as arrays, one row per ``lang`` and ``width``.
+
+    ``slots`` are in ascending order, ``held`` has what each one holds (``n`` of sequences,
+    or ``total`` and ``kinds`` of contexts), and ``discount`` is that of Kneser-Ney.
+    """
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows, n = rows.sort_values("sequence"), rows["n"]
+        once, twice = int((n == 1).sum()), int((n == 2).sum())
+        held = rows[["n"] if key[1] <= ORDER else ["total", "kinds"]].to_numpy(np.float32)
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        return pd.DataFrame({"lang": [key[0]], "width": [key[1]], "slots": [rows["sequence"].to_numpy(np.uint32).tobytes()], "held": [held.T.tobytes()], "discount": [discount]})
+
+    return counts.groupBy("lang", "width").applyInPandas(pack, "lang string, width int, slots binary, held binary, discount double")
+
+
 class LanguageModels:
-    """Kneser-Ney models of all learnt languages, from :func:`slot_counts`."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["lang"].unique())
-        self.tables: dict[tuple[str, int], tuple[np.ndarray, ...]] = {}
-        for (lang, width), rows in counts.sort_values("sequence").groupby(["lang", "width"]):
-            self.tables[lang, width] = rows["sequence"].to_numpy(np.uint32), *(rows[c].to_numpy(np.float32) for c in ("n", "total", "kinds"))
-        self.discount = {}
-        for (lang, width), (_, n, _, _) in self.tables.items():
-            once, twice = int((n == 1).sum()), int((n == 2).sum())
-            self.discount[lang, width] = once / (once + 2 * twice) if once and twice else 0.5
+    """Kneser-Ney models of all learnt languages, from the rows of :func:`sorted_arrays`."""
+
+    def __init__(self, arrays: list[Row]):
+        self.languages = sorted({r["lang"] for r in arrays})
+        self.tables = {(r["lang"], r["width"]): (np.frombuffer(r["slots"], np.uint32), np.frombuffer(r["held"], np.float32)) for r in arrays}
+        self.discount = {(r["lang"], r["width"]): r["discount"] for r in arrays}
         self.sequences, self.bits = np.empty(0, np.uint64), np.empty((0, len(self.languages)))
         self.words: dict[str, np.ndarray] = {}
 
     def _found(self, lang: str, width: int, packed: np.ndarray) -> tuple[np.ndarray, ...]:
-        keys, *values = self.tables[lang, width]
+        keys, held = self.tables[lang, width]
         wanted = slot(width, packed).astype(np.uint32)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         hit = keys[at] == wanted
-        return tuple(np.where(hit, v[at], 0) for v in values)
+        return tuple(np.where(hit, values[at], 0) for values in held.reshape(-1, len(keys)))
 
     def sequence_bits(self, packed: np.ndarray) -> np.ndarray:
         """Bits that each language's model needs for the last character of each sequence."""
@@ -130,7 +142,7 @@ class LanguageModels:
             for order in range(1, ORDER + 1):
                 part = packed & np.uint64((1 << CHARACTER_BITS * order) - 1)
                 n = self._found(lang, order, part)[0]
-                _, total, kinds = self._found(lang, order + ORDER, part >> np.uint64(CHARACTER_BITS))
+                total, kinds = self._found(lang, order + ORDER, part >> np.uint64(CHARACTER_BITS))
                 less = self.discount[lang, order]
                 seen = np.maximum(total, 1)
                 p = np.where(total > 0, np.maximum(n - less, 0) / seen + less * kinds / seen * p, p)
@@ -168,7 +180,7 @@ class LanguageModels:
         return out
 
 
-def identified(docs: DataFrame, models: pd.DataFrame) -> DataFrame:
+def identified(docs: DataFrame, models: list[Row]) -> DataFrame:
     """Add to ``docs`` the language of each text: ``lang_pred``, ``score``, ``entropy`` (bits per character).
 
     ``score`` is the share of the best language when likelihoods of up to 20 characters
@@ -204,7 +216,7 @@ def identify_languages(docs: DataFrame, learn: Column, folder: str) -> DataFrame
     a thousand of the texts learnt from. Returns no text.
     """
     counts = stored(sequence_counts(docs.where(learn)), f"{folder}/sequences")
-    models = slot_counts(counts).toPandas()
+    models = sorted_arrays(slot_counts(counts)).collect()  # a few rows per language, of bounded size
     found = identified(docs.select("doc_id", "text", F.when(learn, F.col("lang")).alias("_lang"), learn.alias("learnt")), models)
     found = stored(found.drop("text"), f"{folder}/predicted")
     limits = found.where("_lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("entropy", ACCEPTED, 10_000).alias("limit"))

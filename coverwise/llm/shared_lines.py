@@ -1,7 +1,10 @@
 """Blocks of lines that an earlier document already holds, found by aligning documents in pairs.
 
-Each document is paired with the earliest holder of each of its lines, so a line that
-many documents share gives one pair per document, not one per two documents. A pair is
+A block is found by its runs: from each line on, and up to each line, the shortest run of
+adjacent lines that is long enough to be a block. Every line of a block lies in such a run
+inside the block, so the earliest holder of each run is all that has to be known, however
+many documents share it. Each document is then aligned with these holders, which adds lines
+that an earlier document holds in the same order with others between them. A pair is
 aligned as patience diff does it: lines that occur once in both texts, and in the same
 order, are anchors, and equal lines next to an anchor join its block.
 """
@@ -18,15 +21,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.llm.text import sliced, text_bytes
+from coverwise.llm.text import mixed, sliced, text_bytes
 from coverwise.session import run_dir, stored
 from coverwise.sources.tables import read_table
 
-# Shorter lines do not bring two documents together, and shorter blocks stay.
-MIN_LINE_BYTES = 20
+# Shorter blocks stay.
 MIN_BLOCK_BYTES = 100
 MAX_LIST_BYTES = 64 << 20
 
+_ODD = 0x9E3779B97F4A7C15
+_INVERSE = pow(_ODD, -1, 1 << 64)
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``hashes`` and ``sizes`` of the lines of each text, without white space around them."""
@@ -40,6 +45,39 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(lines, "doc_id long, hashes array<long>, sizes array<int>")
 
 
+def shortest_runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line, and line after the last, of the shortest runs of a block's size that start or end at each line."""
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ends = np.searchsorted(total, total + MIN_BLOCK_BYTES)
+    starts = np.searchsorted(total, total - MIN_BLOCK_BYTES, side="right") - 1
+    here = np.arange(len(total))
+    from_here, to_here = ends < len(total), starts >= 0
+    spans = np.unique(np.concatenate([here[from_here] << 32 | ends[from_here], starts[to_here] << 32 | here[to_here]]))
+    return spans >> 32, spans & 0xFFFFFFFF
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2 to the power of 64, from power 0."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))[:n]
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    """The :func:`shortest_runs` of each document: ``doc_id``, ``hash`` of the lines, ``span`` (start and end in 32 bits each)."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [(np.empty(0, np.int64),) * 3]
+            for doc_id, hashes, sizes in zip(batch.column("doc_id").to_pylist(), batch.column("hashes"), batch.column("sizes"), strict=True):
+                starts, ends = shortest_runs(sizes.values.to_numpy())
+                # A polynomial in the lines: what is summed up to the end less what is summed before the start, moved to power 0.
+                summed = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes.values.to_numpy().view(np.uint64)) * _powers(_ODD, len(hashes)))])
+                found = mixed((summed[ends] - summed[starts]) * _powers(_INVERSE, len(hashes))[starts] + (ends - starts).astype(np.uint64))
+                parts.append((np.full(len(starts), doc_id), found.view(np.int64), starts << 32 | ends))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names=["doc_id", "hash", "span"])
+
+    return lines.select("doc_id", "hashes", "sizes").mapInArrow(runs, "doc_id long, hash long, span long")
+
+
 def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
     """Ranges of ``later`` that patience diff matches with ``earlier``."""
     in_earlier, in_later = Counter(earlier), Counter(later)
@@ -78,19 +116,24 @@ def shared_blocks(docs: DataFrame, folder: str) -> DataFrame:
     without an id take no part. Blocks are judged on the input, not on what is left.
     """
     lines = stored(_lines(docs.where("doc_id is not null and text is not null")), f"{folder}/lines")
-    each = lines.select("doc_id", F.explode(F.arrays_zip("hashes", "sizes")).alias("line")).where(F.col("line.sizes") >= MIN_LINE_BYTES).select("doc_id", F.col("line.hashes").alias("hash"))
-    first = each.groupBy("hash").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
-    pairs = each.join(first.drop("last"), "hash").where("earlier < doc_id").select("earlier", "doc_id").distinct()
+    runs = _runs(lines)
+    first = runs.groupBy("hash").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
+    pairs = runs.join(first.drop("last"), "hash").where("earlier < doc_id").groupBy("earlier", "doc_id").agg(F.collect_list("span").alias("spans"))
     old = lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("old"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for old, new, sizes in zip(*(batch.column(c).to_pylist() for c in ("old", "hashes", "sizes")), strict=True):
-                found.append([k for a, b in common_blocks(old, new) if sum(sizes[a:b]) >= MIN_BLOCK_BYTES for k in range(a, b)])
+            for old, new, sizes, spans in zip(*(batch.column(c).to_pylist() for c in ("old", "hashes", "sizes", "spans")), strict=True):
+                blocks = [(a, b) for a, b in common_blocks(old, new) if sum(sizes[a:b]) >= MIN_BLOCK_BYTES]
+                edges = np.zeros(len(new) + 1, np.int64)
+                for a, b in [*blocks, *((span >> 32, span & 0xFFFFFFFF) for span in spans)]:
+                    edges[a] += 1
+                    edges[b] -= 1
+                found.append(np.flatnonzero(np.cumsum(edges)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "lines"])
 
-    aligned = pairs.join(lines, "doc_id").join(old, "earlier").select("doc_id", "old", "hashes", "sizes").mapInArrow(align, "doc_id long, lines array<int>")
+    aligned = pairs.join(lines, "doc_id").join(old, "earlier").select("doc_id", "old", "hashes", "sizes", "spans").mapInArrow(align, "doc_id long, lines array<int>")
     return aligned.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 

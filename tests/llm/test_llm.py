@@ -86,6 +86,13 @@ def test_shared_lines(spark, scratch):
     assert shared_lines.common_blocks([1, 2, 3, 4], [9, 2, 3, 9, 4]) == [(1, 3), (4, 5)]
 
 
+def test_shared_block_whose_lines_are_older(spark, scratch):
+    a, b, c = ("x" * 60, "y" * 60, "z" * 60)
+    rows = spark.createDataFrame([(1, f"{a}\n1"), (2, f"{b}\n2"), (3, f"{c}\n3"), (4, f"4\n{a}\n{b}\n{c}"), (5, f"{a}\n{b}\n{c}\n5"), (6, f"{b}\n{c}\n6\n{a}\n{b}")], "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in shared_lines.without_shared_lines(rows, f"{scratch}/s").collect()}
+    assert kept == {1: f"{a}\n1", 2: f"{b}\n2", 3: f"{c}\n3", 4: f"4\n{a}\n{b}\n{c}", 5: "5", 6: "6"}
+
+
 def test_schedule_stays_within_a_block(spark):
     sizes = spark.createDataFrame([("a", 700), ("b", 200), (None, 90), ("d", 10)], "source string, size long")
     weighed = mixing.source_weights(sizes, {"a": 0.5, "b": 0.3, "": 0.1, "d": 0.1}, 100)

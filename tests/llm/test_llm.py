@@ -93,6 +93,13 @@ def test_shared_block_whose_lines_are_older(spark, scratch):
     assert kept == {1: f"{a}\n1", 2: f"{b}\n2", 3: f"{c}\n3", 4: f"4\n{a}\n{b}\n{c}", 5: "5", 6: "6"}
 
 
+def test_shared_block_of_short_lines(spark, scratch):
+    block = "\n".join(f"{k} green bottles" for k in range(10))
+    rows = spark.createDataFrame([(1, f"one\n{block}"), (2, f"{block}\ntwo")], "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in shared_lines.without_shared_lines(rows, f"{scratch}/s").collect()}
+    assert kept == {1: f"one\n{block}", 2: "two"}
+
+
 def test_schedule_stays_within_a_block(spark):
     sizes = spark.createDataFrame([("a", 700), ("b", 200), (None, 90), ("d", 10)], "source string, size long")
     weighed = mixing.source_weights(sizes, {"a": 0.5, "b": 0.3, "": 0.1, "d": 0.1}, 100)

@@ -5,8 +5,9 @@ adjacent lines that is long enough to be a block. Every line of a block lies in
 inside the block, so the earliest holder of each run is all that has to be known, however
 many documents share it. Each document is then aligned with these holders, which adds lines
 that an earlier document holds in the same order with others between them. A pair is
-aligned as patience diff does it: lines that occur once in both texts, and in the same
-order, are anchors, and equal lines next to an anchor join its block.
+aligned as patience diff does it: equal lines at the head and tail match, lines that occur
+once in both texts, and in the same order, are anchors, and each gap between anchors is
+aligned in the same way.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ def _runs(lines: DataFrame) -> DataFrame:
     return lines.select("doc_id", "hashes", "sizes").mapInArrow(runs, "doc_id long, hash long, span long")
 
 
-def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Ranges of ``later`` that patience diff matches with ``earlier``."""
+def _anchors(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
+    """Places of the lines that occur once in both, the longest run of them in the same order."""
     in_earlier, in_later = Counter(earlier), Counter(later)
     place = {x: i for i, x in enumerate(earlier) if in_earlier[x] == 1}
     pairs = [(place[x], j) for j, x in enumerate(later) if in_later[x] == 1 and x in place]
@@ -92,20 +93,31 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]
     while n >= 0:
         chain.append(pairs[n])
         n = before[n]
-    blocks, i_end, j_end = [], 0, 0
-    for i, j in reversed(chain):
-        if j < j_end:
-            continue
-        start = j
-        while start > j_end and i > i_end and later[start - 1] == earlier[i - 1]:
-            start, i = start - 1, i - 1
-        i += j - start
-        while j < len(later) and i < len(earlier) and later[j] == earlier[i]:
+    return chain[::-1]
+
+
+def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
+    """Ranges of ``later`` that patience diff matches with ``earlier``."""
+    matched, gaps = [], [(0, len(earlier), 0, len(later))]
+    while gaps:
+        i, i_end, j, j_end = gaps.pop()
+        while i < i_end and j < j_end and earlier[i] == later[j]:
+            matched.append(j)
             i, j = i + 1, j + 1
-        if blocks and blocks[-1][1] == start:
-            start = blocks.pop()[0]
-        blocks.append((start, j))
-        i_end, j_end = i, j
+        while i < i_end and j < j_end and earlier[i_end - 1] == later[j_end - 1]:
+            i_end, j_end = i_end - 1, j_end - 1
+            matched.append(j_end)
+        if i == i_end or j == j_end:
+            continue
+        # More lines are unique inside a gap than in the whole texts.
+        chain = [(i + a, j + b) for a, b in _anchors(earlier[i:i_end], later[j:j_end])]
+        matched += [b for _, b in chain]
+        if chain:
+            gaps += [(a + 1, c, b + 1, d) for (a, b), (c, d) in zip([(i - 1, j - 1), *chain], [*chain, (i_end, j_end)], strict=True)]
+    blocks: list[tuple[int, int]] = []
+    for j in sorted(matched):
+        start = blocks.pop()[0] if blocks and blocks[-1][1] == j else j
+        blocks.append((start, j + 1))
     return blocks
 
 

@@ -100,6 +100,13 @@ def test_shared_block_of_short_lines(spark, scratch):
     assert kept == {1: f"one\n{block}", 2: "two"}
 
 
+def test_alignment_searches_gaps_again():
+    assert shared_lines.common_blocks([1, 2, 1, 2], [1, 2, 1, 2]) == [(0, 4)]
+    # 5 occurs twice in both, but once on each side of the anchor 3.
+    assert shared_lines.common_blocks([8, 5, 8, 3, 8, 5, 8], [9, 5, 9, 3, 9, 5, 9]) == [(1, 2), (3, 4), (5, 6)]
+    assert shared_lines.common_blocks([1, 1, 2], []) == []
+
+
 def test_schedule_stays_within_a_block(spark):
     sizes = spark.createDataFrame([("a", 700), ("b", 200), (None, 90), ("d", 10)], "source string, size long")
     weighed = mixing.source_weights(sizes, {"a": 0.5, "b": 0.3, "": 0.1, "d": 0.1}, 100)

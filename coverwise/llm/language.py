@@ -2,7 +2,8 @@
 
 One model per language gives the probability of each character after the four before it
 in its word. A text goes to the language with the lowest cross-entropy per character.
-The models are sorted arrays of hashed character sequences with their counts.
+The models are tables of exact counts, and the smoothing is done by joins, for the
+sequences that occur in the texts. No model has to fit into one process.
 """
 
 from __future__ import annotations
@@ -12,155 +13,109 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.llm.text import sliced
+from coverwise.llm.text import mixed, sliced
 from coverwise.session import run_dir, stored
 from coverwise.sources.tables import read_table
 
 ORDER = 5
-CHARACTER_BITS = 12
-# Counts are kept in 2 to the power of this slots per language and order, which bounds the
-# models (8 or 12 bytes a slot) whatever the corpus; sequences that share a slot share their count.
-SLOT_BITS = 19
+# Unicode has so many characters; before anything is known, each is as likely as the others.
+CHARACTERS = 0x110000
 UNKNOWN = "und"
 # Share of learnt texts that each language's limit on cross-entropy accepts.
 ACCEPTED = 0.999
 MAX_REMEMBERED = 500_000
+# Up to this size the bits of all sequences go to every executor; larger ones are joined with chunks of the texts.
+MAX_SHARED_BYTES = 64 << 20
+CHUNK_BYTES = 8 << 20
 
 _LETTER = re.compile(r"[^\W\d_]")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed runs of ``ORDER`` characters that end at each character of each word or just after it, and how many a word has."""
-    pad = "\0" * (ORDER - 1)
-    codes = np.frombuffer((pad + pad.join(f"{w}\0" for w in words)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = codes.astype(np.uint64) & np.uint64((1 << CHARACTER_BITS) - 1)
-    packed = np.zeros(len(codes) - ORDER + 1, np.uint64)
+def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``ORDER`` characters that end at each character of each word or just after it.
+
+    Returns the hash of each run, how many each word has, and the characters of each run.
+    No word holds a space, so spaces stand for what is outside it.
+    """
+    pad = " " * (ORDER - 1)
+    codes = np.frombuffer((pad + pad.join(f"{w} " for w in words)).encode("utf-32-le"), np.uint32)
+    windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
+    hashes = np.zeros(len(windows), np.uint64)
     for k in range(ORDER):
-        packed = packed << np.uint64(CHARACTER_BITS) | codes[k : k + len(packed)]
+        hashes = hashes * _ODD + codes[k : k + len(windows)]
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     starts = np.cumsum(sizes + ORDER - 1) - (sizes + ORDER - 1)
     at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    return packed[at], sizes
+    return mixed(hashes[at]), sizes, windows[at]
 
 
 def sequence_counts(docs: DataFrame) -> DataFrame:
-    """How often each character sequence occurs in the texts of each ``lang``: ``lang``, ``sequence``, ``n``."""
+    """How often each character sequence occurs in the texts of each ``lang``, null included: ``lang``, ``sequence``, ``hash``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            words: dict[str, Counter] = {}
+        for batch in sliced(batches, "text", CHUNK_BYTES):
+            words: dict[str | None, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words.setdefault(lang, Counter()).update(text.lower().split())
             for lang, counted in words.items():
                 if counted:
-                    found, sizes = _sequences(list(counted))
-                    found, where = np.unique(found, return_inverse=True)
+                    found, sizes, characters = _sequences(list(counted))
+                    found, first, where = np.unique(found, return_index=True, return_inverse=True)
                     n = np.bincount(where, np.repeat(list(counted.values()), sizes)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "sequence", "n"])
-
-    counted = docs.where("lang is not null and text is not null").select("lang", "text").mapInArrow(count, "lang string, sequence long, n long")
-    return counted.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
-
+                    text = characters[first].tobytes().decode("utf-32-le")
+                    sequences = [text[k : k + ORDER] for k in range(0, len(text), ORDER)]
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(sequences), pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "sequence", "hash", "n"])
 
-def slot(order: int, sequences: np.ndarray) -> np.ndarray:
-    """Slot of packed sequences of ``order`` characters."""
-    with np.errstate(over="ignore"):
-        mixed = (sequences + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)
+    counted = docs.where("text is not null").select("lang", "text").mapInArrow(count, "lang string, sequence string, hash long, n long")
+    return counted.groupBy("lang", "sequence", "hash").agg(F.sum("n").alias("n"))
 
 
-def slot_counts(counts: DataFrame) -> DataFrame:
-    """Per language, order and slot: ``n`` of the sequence, and ``total`` and ``kinds`` of what follows it.
+def sequence_bits(counts: DataFrame, folder: str) -> DataFrame:
+    """Bits that each language's model needs for the last character of each sequence: ``hash``, ``bits`` (languages by name).
 
+    ``counts`` is that of :func:`sequence_counts`; rows without a language are not learnt from.
     Orders below the highest count in how many contexts a sequence occurs, not how often.
     """
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            order = batch.column("width").to_numpy()
-            packed = batch.column("sequence").to_numpy().view(np.uint64)
-            yield batch.set_column(batch.schema.get_field_index("sequence"), "sequence", pa.array(slot(order.astype(np.uint64), packed).astype(np.int64)))
-
-    level, levels, followed = counts, [], []
+    level, levels = counts.where("lang is not null").select("lang", "sequence", "n"), {}
     for order in range(ORDER, 0, -1):
-        levels.append(level.select("lang", F.lit(order).alias("width"), "sequence", "n", F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("kinds")))
-        context = level.groupBy("lang", F.shiftrightunsigned("sequence", CHARACTER_BITS).alias("sequence")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-        # Contexts have slots of their own, away from the sequences of the same length.
-        followed.append(context.select("lang", F.lit(order + ORDER).alias("width"), "sequence", F.lit(0).cast("long").alias("n"), "total", "kinds"))
-        mask = (1 << (CHARACTER_BITS * (order - 1))) - 1
-        level = level.groupBy("lang", F.col("sequence").bitwiseAND(F.lit(mask)).alias("sequence")).agg(F.count("*").alias("n"))
-    every = levels[0]
-    for more in [*levels[1:], *followed]:
-        every = every.union(more)
-    return every.mapInArrow(slots, every.schema).groupBy("lang", "width", "sequence").agg(*[F.sum(c).alias(c) for c in ("n", "total", "kinds")])
-
-
-def sorted_arrays(counts: DataFrame) -> DataFrame:
-    """The tables of :func:`slot_counts` as arrays, one row per ``lang`` and ``width``.
-
-    ``slots`` are in ascending order, ``held`` has what each one holds (``n`` of sequences,
-    or ``total`` and ``kinds`` of contexts), and ``discount`` is that of Kneser-Ney.
-    """
-
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows, n = rows.sort_values("sequence"), rows["n"]
-        once, twice = int((n == 1).sum()), int((n == 2).sum())
-        held = rows[["n"] if key[1] <= ORDER else ["total", "kinds"]].to_numpy(np.float32)
-        discount = once / (once + 2 * twice) if once and twice else 0.5
-        return pd.DataFrame({"lang": [key[0]], "width": [key[1]], "slots": [rows["sequence"].to_numpy(np.uint32).tobytes()], "held": [held.T.tobytes()], "discount": [discount]})
-
-    return counts.groupBy("lang", "width").applyInPandas(pack, "lang string, width int, slots binary, held binary, discount double")
-
-
-class LanguageModels:
-    """Kneser-Ney models of all learnt languages, from the rows of :func:`sorted_arrays`."""
-
-    def __init__(self, arrays: list[Row]):
-        self.languages = sorted({r["lang"] for r in arrays})
-        self.tables = {(r["lang"], r["width"]): (np.frombuffer(r["slots"], np.uint32), np.frombuffer(r["held"], np.float32)) for r in arrays}
-        self.discount = {(r["lang"], r["width"]): r["discount"] for r in arrays}
-        self.sequences, self.bits = np.empty(0, np.uint64), np.empty((0, len(self.languages)))
+        levels[order] = stored(level, f"{folder}/order{order}")
+        level = levels[order].groupBy("lang", F.substring("sequence", 2, ORDER).alias("sequence")).agg(F.count("*").alias("n"))
+    languages = F.broadcast(levels[1].select("lang").distinct())  # one row per language
+    known = languages.select("lang", F.lit("").alias("shorter"), F.lit(1 / CHARACTERS).alias("p"))
+    for order in range(1, ORDER + 1):
+        level, context = levels[order], F.substring("sequence", 1, order - 1).alias("context")
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discount = level.groupBy("lang").agg(F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("less"))
+        contexts = level.groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).join(F.broadcast(discount), "lang")
+        wanted = counts.select(F.substring("sequence", ORDER - order + 1, order).alias("sequence")).distinct().crossJoin(languages)
+        wanted = wanted.select("lang", "sequence", context, F.substring("sequence", 2, ORDER).alias("shorter"))
+        found = wanted.join(known, ["lang", "shorter"]).join(contexts, ["lang", "context"], "left").join(level, ["lang", "sequence"], "left")
+        smoothed = (F.greatest(F.coalesce("n", F.lit(0)) - F.col("less"), F.lit(0.0)) + F.col("less") * F.col("kinds") * F.col("p")) / F.col("total")
+        known = stored(found.select("lang", F.col("sequence").alias("shorter"), F.coalesce(smoothed, "p").alias("p")), f"{folder}/smoothed{order}")
+    bits = known.groupBy(F.col("shorter").alias("sequence")).agg(F.sort_array(F.collect_list(F.struct("lang", (-F.log2("p")).alias("bits")))).getField("bits").alias("bits"))
+    return counts.select("sequence", "hash").distinct().join(bits, "sequence").select("hash", "bits")
+
+
+class SequenceBits:
+    """Scores texts by the ``hash`` and ``bits`` of all their sequences, as :func:`sequence_bits` gives them."""
+
+    def __init__(self, languages: list[str], table: pa.Table):
+        hashes = table.column("hash").to_numpy().view(np.uint64)
+        self.languages = languages
+        self.hashes, first = np.unique(hashes, return_index=True)
+        self.bits = table.column("bits").combine_chunks().flatten().to_numpy().reshape(len(hashes), len(languages))[first] if len(hashes) else np.empty((0, len(languages)))
         self.words: dict[str, np.ndarray] = {}
 
-    def _found(self, lang: str, width: int, packed: np.ndarray) -> tuple[np.ndarray, ...]:
-        keys, held = self.tables[lang, width]
-        wanted = slot(width, packed).astype(np.uint32)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        hit = keys[at] == wanted
-        return tuple(np.where(hit, values[at], 0) for values in held.reshape(-1, len(keys)))
-
-    def sequence_bits(self, packed: np.ndarray) -> np.ndarray:
-        """Bits that each language's model needs for the last character of each sequence."""
-        out = np.empty((len(packed), len(self.languages)))
-        for column, lang in enumerate(self.languages):
-            p = np.full(len(packed), 1 / (1 << CHARACTER_BITS))
-            for order in range(1, ORDER + 1):
-                part = packed & np.uint64((1 << CHARACTER_BITS * order) - 1)
-                n = self._found(lang, order, part)[0]
-                total, kinds = self._found(lang, order + ORDER, part >> np.uint64(CHARACTER_BITS))
-                less = self.discount[lang, order]
-                seen = np.maximum(total, 1)
-                p = np.where(total > 0, np.maximum(n - less, 0) / seen + less * kinds / seen * p, p)
-            out[:, column] = -np.log2(np.maximum(p, 1e-12))
-        return out
-
     def learn(self, words: list[str]) -> None:
         """Remember the bits and length of each word."""
-        packed, sizes = _sequences(words)
-        kinds, where = np.unique(packed, return_inverse=True)
-        new = np.setdiff1d(kinds, self.sequences, assume_unique=True)
-        if len(new):
-            if len(self.sequences) > 4 * MAX_REMEMBERED:
-                self.sequences, self.bits, new = self.sequences[:0], self.bits[:0], kinds
-            every = np.concatenate([self.sequences, new])
-            order = np.argsort(every)
-            self.sequences, self.bits = every[order], np.concatenate([self.bits, self.sequence_bits(new)])[order]
-        bits = self.bits[np.searchsorted(self.sequences, kinds)][where]
+        hashes, sizes, _ = _sequences(words)
+        bits = self.bits[np.searchsorted(self.hashes, hashes)]
         summed = np.add.reduceat(bits, np.cumsum(sizes) - sizes)
         self.words.update(zip(words, np.column_stack([summed, sizes]), strict=True))
 
@@ -179,34 +134,76 @@ class LanguageModels:
         out[:, :-1] /= np.maximum(out[:, -1:], 1)
         return out
 
+    def predicted(self, batch: pa.RecordBatch) -> list[pa.Array]:
+        """``lang_pred``, ``score`` and ``entropy`` of each ``text``."""
+        texts = batch.column("text").to_pylist()
+        names, scores, best = [None] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+        if self.languages:
+            found = self.entropies(texts)
+            bits, size = found[:, :-1], found[:, -1:]
+            best = bits.min(axis=1)
+            scores = 1 / np.exp2(-(bits - best[:, None]) * np.minimum(size, 20)).sum(axis=1)
+            names = [self.languages[k] for k in bits.argmin(axis=1)]
+        sure = [bool(self.languages and t and _LETTER.search(t)) for t in texts]
+        return [pa.array([n if s else UNKNOWN for n, s in zip(names, sure, strict=True)], pa.string()), pa.array(np.where(sure, scores, 0.0)), pa.array(np.where(sure, best, 0.0))]
 
-def identified(docs: DataFrame, models: list[Row]) -> DataFrame:
-    """Add to ``docs`` the language of each text: ``lang_pred``, ``score``, ``entropy`` (bits per character).
 
-    ``score`` is the share of the best language when likelihoods of up to 20 characters
-    are compared. A null text, or one without a letter, is ``und`` with score 0; so is
-    every text if nothing was learnt. Equally good languages: the first by name.
+def _in_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of a ``chunk`` of about ``CHUNK_BYTES`` of text."""
+    names = [*docs.columns, "chunk"]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for k, batch in enumerate(sliced(batches, "text", CHUNK_BYTES)):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, task + k))], names=names)
+
+    return docs.mapInArrow(number, docs.withColumn("chunk", F.lit(0).cast("long")).schema)
+
+
+def _chunk_sequences(chunks: DataFrame) -> DataFrame:
+    """The sequences that occur in each chunk: ``chunk``, ``hash``."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", CHUNK_BYTES):
+            words: dict[int, set] = {}
+            for chunk, text in zip(batch.column("chunk").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words.setdefault(chunk, set()).update((text or "").lower().split())
+            for chunk, found in words.items():
+                if found:
+                    found = np.unique(_sequences(list(found))[0])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), chunk)), pa.array(found.view(np.int64))], names=["chunk", "hash"])
+
+    return chunks.select("chunk", "text").mapInArrow(hashes, "chunk long, hash long")
+
+
+def identified(docs: DataFrame, languages: list[str], bits: DataFrame, folder: str) -> DataFrame:
+    """The language of each text in place of the text: ``lang_pred``, ``score``, ``entropy`` (bits per character).
+
+    ``bits`` has every sequence of the texts (see :func:`sequence_bits`). ``score`` is the
+    share of the best language when likelihoods of up to 20 characters are compared. A null
+    text, or one without a letter, is ``und`` with score 0; so is every text if nothing was
+    learnt. Equally good languages: the first by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModels(models))
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "entropy")]
-    base = docs.select(*kept)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in sliced(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            names, scores, best = [None] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
-            if known.languages:
-                found = known.entropies(texts)
-                bits, size = found[:, :-1], found[:, -1:]
-                best = bits.min(axis=1)
-                scores = 1 / np.exp2(-(bits - best[:, None]) * np.minimum(size, 20)).sum(axis=1)
-                names = [known.languages[k] for k in bits.argmin(axis=1)]
-            sure = [bool(known.languages and t and _LETTER.search(t)) for t in texts]
-            new = [pa.array([n if s else UNKNOWN for n, s in zip(names, sure, strict=True)]), pa.array(np.where(sure, scores, 0.0)), pa.array(np.where(sure, best, 0.0))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], names=[*kept, "lang_pred", "score", "entropy"])
-
-    return base.mapInArrow(predict, base.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "entropy": F.lit(0.0)}).schema)
+    kept = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "entropy")]
+    names = [*kept, "lang_pred", "score", "entropy"]
+    schema = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "entropy": F.lit(0.0)}).schema
+    if bits.count() * 8 * (len(languages) + 1) <= MAX_SHARED_BYTES:
+        shared = docs.sparkSession.sparkContext.broadcast(SequenceBits(languages, bits.toArrow()))
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced(batches, "text"):
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *shared.value.predicted(batch)], names=names)
+
+        return docs.select(*kept, "text").mapInArrow(predict, schema)
+
+    def predict_chunk(texts: pa.Table, found: pa.Table) -> pa.Table:
+        known = SequenceBits(languages, found)
+        done = [pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), *known.predicted(b)], names=names) for b in sliced(texts.to_batches(), "text")]
+        return pa.Table.from_batches(done)
+
+    chunks = stored(_in_chunks(docs.select(*kept, "text")), f"{folder}/chunks")
+    found = _chunk_sequences(chunks).join(bits, "hash")
+    return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(predict_chunk, schema)
 
 
 def identify_languages(docs: DataFrame, learn: Column, folder: str) -> DataFrame:
@@ -215,10 +212,11 @@ def identify_languages(docs: DataFrame, learn: Column, folder: str) -> DataFrame
     Adds ``accepted``: whether the text is no stranger to its language than all but one in
     a thousand of the texts learnt from. Returns no text.
     """
-    counts = stored(sequence_counts(docs.where(learn)), f"{folder}/sequences")
-    models = sorted_arrays(slot_counts(counts)).collect()  # a few rows per language, of bounded size
-    found = identified(docs.select("doc_id", "text", F.when(learn, F.col("lang")).alias("_lang"), learn.alias("learnt")), models)
-    found = stored(found.drop("text"), f"{folder}/predicted")
+    docs = docs.select("doc_id", "text", F.when(learn, F.col("lang")).alias("_lang"), learn.alias("learnt"))
+    counts = stored(sequence_counts(docs.select("text", F.col("_lang").alias("lang"))), f"{folder}/sequences")
+    languages = sorted(r["lang"] for r in counts.where("lang is not null").select("lang").distinct().collect())
+    bits = stored(sequence_bits(counts, folder), f"{folder}/bits")
+    found = stored(identified(docs, languages, bits, folder), f"{folder}/predicted")
     limits = found.where("_lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("entropy", ACCEPTED, 10_000).alias("limit"))
     # One row per language.
     return found.join(F.broadcast(limits), "lang_pred", "left").withColumn("accepted", F.coalesce(F.col("entropy") <= F.col("limit"), F.lit(False))).drop("_lang", "limit")

@@ -147,6 +147,21 @@ def test_held_out_language_and_quality(spark, data_dir):
     assert right.first()[0] > 0.95
 
 
+def test_language_counts_are_exact(spark, scratch, monkeypatch):
+    # Made-up words, one per character: 2,000 of them are 4,096 places from those of the other language.
+    rows = [(k, chr(0x4E00 + k % 2000 + 4096 * (k // 2000)) * 3, "ab"[k // 2000]) for k in range(4000)]
+    docs = spark.createDataFrame([*rows, (4000, None, "a"), (4001, "", "b"), (4002, "12", None)], "doc_id long, text string, lang string")
+    counts = language.sequence_counts(docs)
+    assert counts.where("lang is not null").count() == 4 * 4000
+    found = []
+    for limit in (language.MAX_SHARED_BYTES, 0):
+        monkeypatch.setattr(language, "MAX_SHARED_BYTES", limit)
+        found.append({r.doc_id: r for r in language.identify_languages(docs, F.lit(True), f"{scratch}/{limit}").collect()})
+    assert found[0] == found[1] and len(found[0]) == 4003
+    assert all(found[0][k].lang_pred == lang for k, _, lang in rows)
+    assert {found[0][k].lang_pred for k in (4000, 4001, 4002)} == {"und"}
+
+
 def test_empty_tables(spark, empty, scratch):
     bench = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from coverwise.llm.text import sliced, text_bytes
 from coverwise.sources.tables import read_table
 
-# Labelled documents that the field is fitted on, at most, and lines of each that it looks at.
+# Labelled documents that the field is fitted on, at most.
 TRAINING_DOCUMENTS = 6_000
-TRAINING_LINES = 64
 STEPS = 300
 PENALTY = 1e-5
 # A text is rejected below this score.
@@ -133,7 +132,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nd
     """Fit the field on documents with a ``quality`` of 0 or 1 in ``labels`` (``doc_id``, ``quality``).
 
     It takes ``TRAINING_DOCUMENTS`` of them at most, half of each label, chosen by a hash
-    of ``doc_id``. With no labelled document, every text scores 0.5.
+    of ``doc_id``, and all lines of each. With no labelled document, every text scores 0.5.
     """
     usable = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
     half = TRAINING_DOCUMENTS // 2
@@ -142,8 +141,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nd
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            texts = [b"\n".join(t.split(b"\n", TRAINING_LINES)[:TRAINING_LINES]) for t in text_bytes(batch.column("text"))]
-            looks, _, per_text = line_looks(texts)
+            looks, _, per_text = line_looks(text_bytes(batch.column("text")))
             ends = np.cumsum(per_text)
             rows = [looks[e - n : e].astype(np.float32).tobytes() for e, n in zip(ends, per_text, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], names=["quality", "looks"])

@@ -162,6 +162,14 @@ def test_language_counts_are_exact(spark, scratch, monkeypatch):
     assert {found[0][k].lang_pred for k in (4000, 4001, 4002)} == {"und"}
 
 
+def test_quality_learns_from_all_lines(spark):
+    # Made-up texts: the bad ones begin like the good ones and turn into symbols after 70 lines.
+    good, bad = ["plain words in a line"] * 70, ["$$## @@ 00 %% ^^"] * 200
+    rows = spark.createDataFrame([(k, "\n".join(good + bad * (k % 2))) for k in range(20)], "doc_id long, text string")
+    field = quality.train_quality(rows, rows.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality")))
+    assert quality.text_quality(["\n".join(bad).encode()], *field)[0] < quality.MIN_QUALITY
+
+
 def test_empty_tables(spark, empty, scratch):
     bench = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -11,6 +11,9 @@ tables of a folder:
 - ``language``         language of each text
 - ``quality``          quality of each text, line by line
 - ``mixing``           order in which sources are interleaved
+- ``toxicity``         toxicity of each text
+- ``periodic_runs``    stretches that repeat the same few words over and over
 - ``neighbours``       nearest vectors
+- ``vector_codes``     short codes for vectors
 - ``url_filter``       which page addresses to keep
 """

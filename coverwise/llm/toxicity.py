@@ -26,9 +26,9 @@ from coverwise.sources.tables import read_table
 
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18
-# Labelled documents that the regression is fitted on, at most. The log-count ratios come from all.
+# Labelled documents that the classifier is fitted on, at most.
 TRAINING_DOCUMENTS = 4_000
-# N-grams that fewer labelled documents hold say nothing reliable and count nothing.
+# N-grams that fewer of these documents hold say nothing reliable and count nothing.
 MIN_HOLDERS = 3
 STEPS = 40
 PENALTY = 1e-3
@@ -91,76 +91,59 @@ class WordScores(dict):
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def log_count_ratios(held: DataFrame) -> np.ndarray:
-    """Per bucket, the log ratio of its share among toxic texts and among others; 0 for rare ones.
-
-    ``held`` has ``toxic`` and ``buckets`` (binary, distinct 32-bit bucket numbers) per text.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
-            for toxic, buckets in zip(batch.column("toxic").to_pylist(), batch.column("buckets").to_pylist(), strict=True):
-                total[toxic, np.frombuffer(buckets, np.int32)] += 1
-        used = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], names=["bucket", "clean", "toxic"])
-
-    counts = held.select("toxic", "buckets").mapInArrow(count, "bucket long, clean long, toxic long")
-    counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()  # BUCKETS rows at most
-    shares = np.zeros((2, BUCKETS))
-    shares[:, counts["bucket"]] = counts["clean"], counts["toxic"]
-    known = shares.sum(axis=0) >= MIN_HOLDERS
-    shares = (shares + 1) / (shares + 1).sum(axis=1, keepdims=True)
+def log_count_ratios(buckets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Per bucket, the log ratio of its share among toxic texts and among others; 0 for rare ones."""
+    holders = np.zeros((2, BUCKETS))
+    for held, label in zip(buckets, toxic, strict=True):
+        holders[int(label), held] += 1
+    known = holders.sum(axis=0) >= MIN_HOLDERS
+    shares = (holders + 1) / (holders + 1).sum(axis=1, keepdims=True)
     return np.where(known, np.log(shares[1] / shares[0]), 0)
 
 
-def fit_regression(buckets: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) -> ToxicityModel:
-    """Logistic regression on the scaled counts of each text's buckets."""
-    found = np.concatenate(buckets)
-    known = ratios[found] != 0
-    used, at = np.unique(found[known], return_inverse=True)
-    owner = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])[known]
-    scaled = np.concatenate(counts)[known] * ratios[used[at]]
+def fit_regression(buckets: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
+    """Logistic regression on the counts of each text's distinct buckets, scaled by their log-count ratios."""
+    ratios = log_count_ratios(buckets, toxic)
+    scaled = [(ratios[held] * n).astype(np.float32) for held, n in zip(buckets, counts, strict=True)]
     share = np.where(toxic, TOXIC_SHARE / toxic.sum(), (1 - TOXIC_SHARE) / (~toxic).sum())
-    weights, moment, spread = np.zeros((3, len(used) + 1))
+    weights, moment, spread = np.zeros((3, BUCKETS + 1))
     weights[-1] = np.log(TOXIC_SHARE / (1 - TOXIC_SHARE))
     for step in range(1, STEPS + 1):
-        odds = np.bincount(owner, scaled * weights[at], len(toxic)) + weights[-1]
-        error = share * (toxic - 1 / (1 + np.exp(-np.clip(odds, -50, 50))))
-        up = np.append(np.bincount(at, scaled * error[owner], len(used)) - PENALTY * weights[:-1], error.sum())
+        up = -PENALTY * weights
+        up[-1] = 0
+        for held, values, label, weight in zip(buckets, scaled, toxic, share, strict=True):
+            odds = values @ weights[held] + weights[-1]
+            error = weight * (label - 1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+            up[held] += error * values
+            up[-1] += error
         moment, spread = 0.9 * moment + 0.1 * up, 0.99 * spread + 0.01 * up**2
         weights = weights + 0.02 * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-    whole = np.zeros(BUCKETS)
-    whole[used] = weights[:-1] * ratios[used]
-    return ToxicityModel(whole, float(weights[-1]))
+    return ToxicityModel(weights[:-1] * ratios, float(weights[-1]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels`` (``doc_id``, ``toxic``).
+    """Learn from documents that have a ``toxic`` of 0 or 1 in ``labels`` (``doc_id``, ``toxic``).
 
-    The log-count ratios come from all of them, the regression from ``TRAINING_DOCUMENTS``
-    at most, half of each label, chosen by a hash of ``doc_id``. A document labelled both
-    ways counts once for each. Without documents of both labels every text scores 0.5.
+    It takes ``TRAINING_DOCUMENTS`` of them at most, half of each label, chosen by a hash of
+    ``doc_id``, and the whole text of each. A document labelled both ways counts once for
+    each. Without documents of both labels every text scores 0.5.
     """
     usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    half = TRAINING_DOCUMENTS // 2
+    chosen = [usable.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(half) for t in (0, 1)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             found = [np.unique(word_ngrams(distinct_words(t))[0], return_counts=True) for t in batch.column("text").to_pylist()]
-            arrays = [pa.array([b.astype(np.int32).tobytes() for b, _ in found], pa.binary()), pa.array([n.astype(np.int32).tobytes() for _, n in found], pa.binary())]
+            arrays = [pa.array([x[k].astype(np.int32).tobytes() for x in found], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), *arrays], names=["toxic", "buckets", "counts"])
 
-    def described(chosen: DataFrame) -> DataFrame:
-        return docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text").mapInArrow(describe, "toxic int, buckets binary, counts binary")
-
-    half = TRAINING_DOCUMENTS // 2
-    chosen = [usable.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(half) for t in (0, 1)]
-    rows = described(F.broadcast(chosen[0].union(chosen[1]))).toPandas()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text")
+    rows = texts.mapInArrow(describe, "toxic int, buckets binary, counts binary").toPandas()
     toxic = rows["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
-    unpack = lambda column: [np.frombuffer(x, np.int32) for x in rows[column]]
-    return fit_regression(unpack("buckets"), unpack("counts"), toxic, log_count_ratios(described(usable)))
+    return fit_regression(*([np.frombuffer(x, np.int32) for x in rows[c]] for c in ("buckets", "counts")), toxic)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

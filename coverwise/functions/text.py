@@ -54,6 +54,11 @@ def string_list(c, sep: str = "\n") -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, sep))
 
 
+def quoted(name: str) -> str:
+    """A column name as it stands in expressions, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def is_signed_decimal(c) -> Column:
     return _col(c).rlike(SIGNED_DECIMAL)
 

@@ -1,93 +1,89 @@
-"""Column profiles computed in one aggregation pass.
-
-Every row is unfolded into one entry per column, ``(column index, numeric value,
-text value, hash)``, and the entries are aggregated grouped by column index. One
-set of aggregate functions therefore serves any number of columns: partial
-aggregates combine on every partition and the shuffle carries one small buffer
-per column. (Writing one sketch per column into a single wide aggregate instead
-makes the generated code grow with the column count until it no longer compiles.)
+"""Column profiles from mergeable sketches.
+
+Columns are profiled in groups of ``GROUP`` at a time. Each group is one aggregate without
+keys, over a scan that reads only its columns: every task keeps one small buffer per column,
+and the buffers are merged. So no row is unfolded, the whole table is read once in all, and
+the generated code stays small however many columns there are. Distinct values are counted
+with HyperLogLog sketches of 2**``LOG_SLOTS`` slots, whose error is about 1%.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coverwise.functions.text import quoted
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _ORDERED_TEXT = (T.StringType, T.DateType, T.TimestampType, T.BooleanType)
+GROUP = 10
+LOG_SLOTS = 14
 
 
-def _is_numeric(dt) -> bool:
-    return isinstance(dt, _NUMERIC)
-
-
-def _entries(df: DataFrame) -> Column:
-    """One struct per column: index ``i``, numeric ``d``, orderable text ``s``,
-    value hash ``h`` (NULL for NULL values) and NULL flag ``z``."""
-    out = []
-    for i, f in enumerate(df.schema.fields):
-        col = F.col(f"`{f.name}`")
-        numeric = _is_numeric(f.dataType)
-        text = isinstance(f.dataType, _ORDERED_TEXT)
-        out.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                (col.cast("double") if numeric else F.lit(None).cast("double")).alias("d"),
-                (col.cast("string") if text else F.lit(None).cast("string")).alias("s"),
-                F.when(col.isNotNull(), F.xxhash64(col)).alias("h"),
-                col.isNull().alias("z"),
-            )
-        )
-    return F.array(*out)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _names(df: DataFrame) -> Column:
-    return F.array(*[F.lit(f.name) for f in df.schema.fields])
+def _per_column(df: DataFrame, measures: Callable[[str, T.DataType], dict[str, str]]) -> DataFrame:
+    """One row per column of ``df``: ``column_name``, ``column_type`` and the aggregates that
+    ``measures(column, type)`` returns as SQL by name, alike for every column."""
+    groups = []
+    for at in range(0, len(df.schema.fields), GROUP):
+        rows = []
+        for f in df.schema.fields[at : at + GROUP]:
+            values = {"column_name": _literal(f.name), "column_type": _literal(f.dataType.simpleString()), **measures(quoted(f.name), f.dataType)}
+            rows.append(f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})")
+        groups.append(df.agg(F.expr(f"array({', '.join(rows)})").alias("found")).select(F.inline("found")))
+    return reduce(DataFrame.union, groups)
 
 
-def _types(df: DataFrame) -> Column:
-    return F.array(*[F.lit(f.dataType.simpleString()) for f in df.schema.fields])
+def _distinct(column: str) -> str:
+    """Estimated number of distinct non-NULL values."""
+    return f"hll_sketch_estimate(hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {LOG_SLOTS}))"
 
 
-def approx_distinct_all(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row per column: ``column_name`` and its approximate distinct count, NULL
-    counted as one value when present (HyperLogLog++ sketches, mergeable)."""
-    long = df.select(F.inline(_entries(df)))
-    per = long.groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("n"), F.max("z").alias("has_null"))
-    return per.select(
-        F.element_at(_names(df), F.col("i") + 1).alias("column_name"),
-        (F.col("n") + F.when(F.col("has_null"), 1).otherwise(0)).cast("long").alias("approx_distinct"),
-    )
+def approx_distinct_all(df: DataFrame) -> DataFrame:
+    """One row per column: ``column_name`` and its approximate distinct count, NULL counted as one value when present."""
+    counted = lambda column, _: {"approx_distinct": f"{_distinct(column)} + if(bool_or({column} IS NULL), 1L, 0L)"}
+    return _per_column(df, counted).select("column_name", "approx_distinct")
 
 
-def _stats(df: DataFrame, accuracy: int, rsd: float) -> DataFrame:
-    long = df.select(F.inline(_entries(df)))
-    return long.groupBy("i").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("z")).alias("non_null"),
-        F.min("d").alias("dmin"),
-        F.max("d").alias("dmax"),
-        F.min("s").alias("smin"),
-        F.max("s").alias("smax"),
-        F.approx_count_distinct("h", rsd).alias("approx_unique"),
-        F.avg("d").alias("avg"),
-        F.stddev_samp("d").alias("std"),
-        F.percentile_approx("d", [0.25, 0.5, 0.75], accuracy).alias("q"),
-    )
+def _stats(df: DataFrame, accuracy: int, distinct: bool = True) -> DataFrame:
+    def measures(column: str, dtype: T.DataType) -> dict[str, str]:
+        number = f"CAST({column} AS double)" if isinstance(dtype, _NUMERIC) else None
+        text = f"CAST({column} AS string)" if isinstance(dtype, _ORDERED_TEXT) else None
+        of = lambda function, value, kind="double": function.format(value) if value else f"CAST(NULL AS {kind})"
+        return {
+            "rows": "count(1)",
+            "non_null": f"count({column})",
+            "dmin": of("min({})", number),
+            "dmax": of("max({})", number),
+            "smin": of("min({})", text, "string"),
+            "smax": of("max({})", text, "string"),
+            "approx_unique": _distinct(column) if distinct else "CAST(NULL AS bigint)",
+            "avg": of("avg({})", number),
+            "std": of("stddev_samp({})", number),
+            "q": of(f"percentile_approx({{}}, array(0.25, 0.5, 0.75), {accuracy})", number, "array<double>"),
+        }
+
+    return _per_column(df, measures)
 
 
-def summarize(df: DataFrame, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
+def summarize(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """One row per column: name, type, min, max, approximate distinct count, mean,
     standard deviation, approximate quartiles, count of all rows and NULL percentage.
 
     Minimum and maximum are rendered as text so every column fits one schema.
     Struct, array and map columns get only the counts and distinct estimate.
     """
-    st = _stats(df, accuracy, rsd)
+    st = _stats(df, accuracy)
     return st.select(
-        F.element_at(_names(df), F.col("i") + 1).alias("column_name"),
-        F.element_at(_types(df), F.col("i") + 1).alias("column_type"),
+        "column_name",
+        "column_type",
         F.coalesce(F.col("dmin").cast("string"), F.col("smin")).alias("min"),
         F.coalesce(F.col("dmax").cast("string"), F.col("smax")).alias("max"),
         F.col("approx_unique").cast("long").alias("approx_unique"),
@@ -111,7 +107,7 @@ def describe(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     Quartiles are approximate nearest-rank values from mergeable sketches.
     """
-    st = _stats(df, accuracy, rsd=0.05)
+    st = _stats(df, accuracy, distinct=False)
     rows = F.array(
         *[
             F.struct(F.lit(name).alias("statistic"), value.cast("double").alias("value"), text.alias("text"))
@@ -128,4 +124,4 @@ def describe(df: DataFrame, accuracy: int = 10000) -> DataFrame:
             )
         ]
     )
-    return st.select(F.element_at(_names(df), F.col("i") + 1).alias("column_name"), F.inline(rows))
+    return st.select("column_name", F.inline(rows))

@@ -12,9 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverwise.functions.text import quoted
+from coverwise.operators.broadcast import broadcast_if_small
+
 
 def _quoted(cols: Sequence[str]) -> list[Column]:
-    return [F.col(f"`{c}`") for c in cols]
+    return [F.col(quoted(c)) for c in cols]
 
 
 def copy_groups(df: DataFrame, count_col: str = "copies") -> DataFrame:
@@ -27,12 +30,31 @@ def duplicate_groups(df: DataFrame, report: Sequence[str], count_col: str = "cop
     return copy_groups(df, count_col).where(F.col(count_col) > 1).select(*_quoted(report), count_col)
 
 
+def stored_position() -> list[Column]:
+    """What tells the rows of a table read from Parquet files apart, equal rows too: file name and place in the file."""
+    return [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
+def first_stored(df: DataFrame, keys: Sequence[str], max_bytes: int = 64 << 20) -> DataFrame:
+    """One whole row per distinct key (NULL is a key value) of a table read from Parquet files: the first one stored.
+
+    A first scan reads only the keys and picks a row position for each. A second one reads
+    whole rows and keeps those at the chosen positions, which are broadcast when their
+    measured size allows. No whole row is sorted or aggregated.
+    """
+    columns = _quoted(df.columns)
+    place = stored_position()
+    chosen = df.select(*_quoted(keys), *place).groupBy(*_quoted(keys)).agg(F.min(F.struct("_file", "_row")).alias("_first")).select("_first.*")
+    return df.select(*columns, *place).join(broadcast_if_small(chosen, 128, max_bytes), ["_file", "_row"], "left_semi").select(*columns)
+
+
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
     """One whole input row per distinct key (NULL is a key value).
 
     The row is kept as one struct, so its columns always come from the same input
     row. Without ``order_by`` which row is open; with it, the row with the smallest
-    ``order_by`` value is kept, repeatably. One aggregate, combined on the map side.
+    ``order_by`` value is kept, repeatably. One aggregate, combined on the map side; for
+    wide tables read from files, :func:`first_stored` moves less.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
@@ -42,13 +64,16 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> D
     return kept.select(*[F.col(f"`{c}`") if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
-    """Random sample: a row is kept with probability ``fraction``, by a hash of its values and ``seed``.
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42, identity: Sequence[Column] | None = None) -> DataFrame:
+    """Random sample: a row is kept with probability ``fraction``, by a hash of ``identity`` and ``seed``.
 
-    One seed gives the same rows however the data is partitioned. Equal rows are kept or
-    left together.
+    One seed gives the same rows however the data is partitioned. ``identity`` is what tells
+    rows apart: :func:`stored_position` for a table read from Parquet files, so that each
+    copy of a row is drawn for itself. Without it all columns count, and equal rows are kept
+    or left together.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_quoted(df.columns)), 11) / F.lit(float(1 << 53))
+    told_apart = _quoted(df.columns) if identity is None else identity
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *told_apart), 11) / F.lit(float(1 << 53))
     return df.where(draw < fraction)
 
 

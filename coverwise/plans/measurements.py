@@ -7,16 +7,18 @@ are plain comparisons, so Parquet scans skip row groups outside the region.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverwise.functions.dates import ISO_DATE, iso_date_or_null
 from coverwise.functions.geo import make_point, point_wkt
-from coverwise.functions.text import MINUS_DECIMAL, SIGNED_DECIMAL, has_cleaner_token
+from coverwise.functions.text import MINUS_DECIMAL, SIGNED_DECIMAL, has_cleaner_token, quoted
 from coverwise.operators.filters import box_predicate, within_box
 from coverwise.operators.medians import exact_medians
 from coverwise.operators.profile import approx_distinct_all, describe, summarize
-from coverwise.operators.rows import check_rules, copy_groups, dedupe, duplicate_groups, sample_rows
+from coverwise.operators.rows import check_rules, copy_groups, duplicate_groups, first_stored, sample_rows, stored_position
 from coverwise.schema import EXPLORATORY_BOX, NETWORKS, REGION_BOX, RSSI_COLUMNS, Box
 from coverwise.session import run_dir, stored
 from coverwise.sinks.files import write_parquet
@@ -72,8 +74,8 @@ def preview(drive_tests: DataFrame, n: int = 2, box: Box = REGION_BOX) -> DataFr
 
 
 def sample_regional(drive_tests: DataFrame, fraction: float = 0.01, seed: int = 42, box: Box = REGION_BOX) -> DataFrame:
-    """Random sample of the regional rows; one seed gives one sample."""
-    return sample_rows(regional(drive_tests, box), fraction, seed)
+    """Random sample of the regional rows of a table read from Parquet files; one seed gives one sample."""
+    return sample_rows(regional(drive_tests, box), fraction, seed, stored_position())
 
 
 def points_as_wkt(drive_tests: DataFrame, box: Box = REGION_BOX) -> DataFrame:
@@ -89,7 +91,7 @@ def distinct_pci(drive_tests: DataFrame, network: str = "3uk") -> DataFrame:
 
 
 def dedupe_by_pci(drive_tests: DataFrame, network: str = "3uk") -> DataFrame:
-    return dedupe(drive_tests, [f"pci_top1_{network}"])
+    return first_stored(drive_tests, [f"pci_top1_{network}"])
 
 
 def duplicate_measurements(drive_tests: DataFrame) -> DataFrame:
@@ -100,11 +102,13 @@ def duplicate_measurements(drive_tests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------- cleaning
 
 
-def _text_metric_columns(df: DataFrame) -> list[str]:
-    return [c for c, t in df.dtypes[5:] if t == "string" and c != "source_file"]
+def _text_metric_columns(df: DataFrame, untouched: Sequence[str] = ("source_file",)) -> list[str]:
+    return [c for c, t in df.dtypes if t == "string" and c != "month_year" and c not in untouched]
 
 
-def clean_measurements(drive_tests: DataFrame, keep_negatives: bool = False, strict: bool = True, box: Box = REGION_BOX) -> DataFrame:
+def clean_measurements(
+    drive_tests: DataFrame, keep_negatives: bool = False, strict: bool = True, box: Box = REGION_BOX, untouched: Sequence[str] = ("source_file",)
+) -> DataFrame:
     """Type the regional measurement rows.
 
     ``month_year`` becomes a date when exactly ``yyyy-MM-dd`` (else NULL); this runs
@@ -119,13 +123,14 @@ def clean_measurements(drive_tests: DataFrame, keep_negatives: bool = False, str
       number is read as that number and anything else is NULL.
 
     With ``strict``, a remaining value that is not a number stops the job; otherwise
-    it becomes NULL. A ``geom`` point (x = longitude, y = latitude) is added.
+    it becomes NULL. Text columns named in ``untouched`` stay as they are. A ``geom`` point
+    (x = longitude, y = latitude) is added.
     """
     df = within_box(drive_tests.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), box)
-    text_cols = _text_metric_columns(df)
+    text_cols = _text_metric_columns(df, untouched)
     out = {"month_year": iso_date_or_null("month_year")}
     for c in text_cols:
-        v = F.col(c)
+        v = F.col(quoted(c))
         if keep_negatives:
             out[c] = F.when(v.rlike(MINUS_DECIMAL), v.cast("double"))
         else:

@@ -77,9 +77,20 @@ def member_headers(lines: DataFrame) -> DataFrame:
     return heads.select(*MEMBER_KEYS, F.col("text").alias("header"), split_fields(F.col("text")).alias("names"))
 
 
+def release_columns(headers: DataFrame) -> DataFrame:
+    """Per archive, the column names of its members' headers in the order of their first position: ``archive``, ``columns``."""
+    named = headers.select("archive", F.posexplode("names").alias("pos", "name")).where(F.col("name").isNotNull())
+    first = named.groupBy("archive", "name").agg(F.min("pos").alias("pos"))
+    return first.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("pos", "name")))["name"].alias("columns"))
+
+
 def header_positions(headers: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add, per declared column, its 1-based position in the member's header (0 if absent)."""
-    return headers.withColumns({f"_pos_{i}": F.array_position("names", f.name).cast("int") for i, f in enumerate(schema.fields)})
+    """Add, per declared column, its 1-based position in the member's header (0 if absent).
+
+    A column that is stored under another name than the header's has that one as ``header`` in its metadata.
+    """
+    position = lambda f: F.array_position("names", f.metadata.get("header", f.name)).cast("int")
+    return headers.withColumns({f"_pos_{i}": position(f) for i, f in enumerate(schema.fields)})
 
 
 # Bytes a member's header row may take when broadcast.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,13 +16,30 @@ def file_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.Struc
     return {p: spark.read.parquet(p).schema for p in paths}
 
 
+def read_merged(spark: SparkSession, path: str, partition_columns: Sequence[str] = ()) -> DataFrame:
+    """Files below ``path`` whose columns differ in number and order, by one scan that matches them by name.
+
+    Spark reads the footers in tasks and merges them; a column that a file lacks is NULL
+    there. ``partition_columns`` (folders named ``column=value``) are read as text. Stops
+    when a column has several types; see :func:`read_parquet_relaxed`.
+    """
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name in partition_columns else f.dataType) for f in found]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def read_parquet_relaxed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Files with differing schemas unioned by column name, types widened.
 
-    Files sharing a schema are read by one scan, so the union has one branch per
-    distinct schema, not per file. (Parquet schema merging refuses a column that is
-    a number in one file and text in another; this widens it to text.)
+    Where only the columns differ, one scan reads all files. Where a column has several
+    types (a number in one file, text in another), files sharing a schema are read by one
+    scan, so the union has one branch per distinct schema, not per file.
     """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    except PySparkException as e:
+        if "CANNOT_MERGE" not in (e.getCondition() or ""):
+            raise
     groups: dict[str, list[str]] = {}
     schemas = file_schemas(spark, paths)
     for p, s in schemas.items():

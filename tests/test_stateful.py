@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from coverwise.plans.grid import grid_signal_medians
-from coverwise.plans.ingest import ingest_region, read_regional, regional_rows, write_regional_rows
+from coverwise.plans.ingest import ingest_region, read_quarantine, read_regional, regional_lines, write_by_member
 from coverwise.plans.refresh import GridMedianStore, PremisesStore, releases_in_order
 from coverwise.sources.landed import MEMBER_KEYS, csv_lines
 from coverwise.streaming.grid import current_medians, start_grid_stream
@@ -37,13 +37,16 @@ def test_ingest_restart_equals_clean_run(spark, sf01, scratch):
     ingest_region(spark, lines, resumed, members=first)
     # a run that died part-way through the second member: half its rows written
     second = spark.createDataFrame([members[1]], "archive string, member string")
-    rows, _ = regional_rows(lines.join(second, list(MEMBER_KEYS), "left_semi"))
-    write_regional_rows(rows.where(F.col("line_no") % 2 == 0), resumed)
+    parsed = regional_lines(lines.join(second, list(MEMBER_KEYS), "left_semi"))
+    write_by_member(parsed.where(F.col("line_no") % 2 == 0), resumed)
     ingest_region(spark, lines, resumed)
     ingest_region(spark, lines, resumed)  # nothing left to do
     assert same_rows(read_regional(spark, clean), read_regional(spark, resumed))
+    assert same_rows(read_quarantine(spark, clean), read_quarantine(spark, resumed))
     status = spark.read.parquet(f"{resumed}/status")
     assert status.count() == len(members)
+    counts = status.agg(F.sum("lines_read"), F.sum("rows_kept"), F.sum("lines_quarantined")).first()
+    assert tuple(counts) == (csv_lines(lines).count(), read_regional(spark, clean).count(), read_quarantine(spark, clean).count())
 
 
 def test_stream_ingest_out_of_order_equals_batch(spark, sf01, scratch):

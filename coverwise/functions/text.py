@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain, count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,8 +62,16 @@ def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def is_signed_decimal(c) -> Column:
-    return _col(c).rlike(SIGNED_DECIMAL)
+def free_names(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each of ``names``: itself, or with a number behind it where a column has it already.
+
+    Spark compares column names without regard to case.
+    """
+    used, found = {name.lower() for name in taken}, {}
+    for name in names:
+        found[name] = next(n for n in chain([name], (f"{name}_{k}" for k in count(2))) if n.lower() not in used)
+        used.add(found[name].lower())
+    return found
 
 
 def decimal_or_null(c) -> Column:

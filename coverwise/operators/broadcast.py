@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame, bytes_per_row: int) -> int:
-    """Rows of ``df`` times a per-row size; runs one counting job on ``df``."""
-    return df.count() * bytes_per_row
-
-
 def broadcast_if_small(
     df: DataFrame, bytes_per_row: int, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, measure: DataFrame | None = None
 ) -> DataFrame:

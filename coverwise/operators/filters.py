@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +22,3 @@ def box_predicate(box: Box, lat: str = "latitude", lon: str = "longitude", inclu
 def within_box(df: DataFrame, box: Box, lat: str = "latitude", lon: str = "longitude", inclusive: bool = True) -> DataFrame:
     """Rows whose point lies in the box (see :func:`box_predicate`)."""
     return df.where(box_predicate(box, lat, lon, inclusive))
-
-
-def in_codes(df: DataFrame, column: str, codes: Iterable[str]) -> DataFrame:
-    """Rows whose ``column`` is one of ``codes``."""
-    return df.where(F.col(column).isin(list(codes)))
-
-
-def not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows where every named column is present."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

@@ -22,7 +22,7 @@ def pivot_counts(
     """
     target = F.col(count_col) if count_col else F.lit(1)
     aggs = [F.count(F.when(F.col(on) == v, target)).alias(name) for v, name in values]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs) if aggs else df.select(*keys).distinct()
 
 
 def discovered_values(df: DataFrame, on: str) -> list[str]:

@@ -313,7 +313,7 @@ def run_save_table_modes(spark: SparkSession, folder: str, table_name: str | Non
 def postcode_connectivity(
     postcode_points: DataFrame, grid_squares: DataFrame, drive_tests: DataFrame, fixed_coverage: DataFrame, districts: Sequence[str] = REGION_DISTRICTS
 ) -> DataFrame:
-    """Mobile signal and fixed coverage of every postcode of the region.
+    """Cellular signal and fixed coverage of every postcode of the region.
 
     The signal is that of the postcode's ST square. A postcode without a square, readings
     or coverage keeps its row with NULLs; differing coverage rows give one row each.

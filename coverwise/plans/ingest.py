@@ -15,13 +15,12 @@ left behind. The result after any number of interrupted runs equals one clean ru
 from __future__ import annotations
 
 import uuid
-from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coverwise.functions.text import quoted
+from coverwise.functions.text import free_names, quoted
 from coverwise.operators.broadcast import broadcast_if_small
 from coverwise.operators.filters import box_predicate
 from coverwise.plans.measurements import clean_measurements
@@ -111,19 +110,14 @@ def ingest_region(spark: SparkSession, lines: DataFrame, out: str, box: Box = RE
 def all_columns(lines: DataFrame, taken: tuple[str, ...] = ("archive", "member", "line_no", "line", "reason", "layout", "geom")) -> T.StructType:
     """The declared columns, then as text every other column that some header names.
 
-    Spark compares names without regard to case. A column whose name is taken in that
-    sense gets a number behind it, and its own name as ``header`` in the metadata. One row
-    per distinct column name reaches the driver.
+    A column whose name is taken gets a number behind it (see :func:`free_names`), and its
+    own name as ``header`` in the metadata. One row per distinct column name reaches the
+    driver.
     """
     declared = {f.name for f in MEASUREMENT_SCHEMA.fields}
     named = release_columns(member_headers(lines)).select(F.explode("columns").alias("name")).distinct().orderBy("name")
-    used = {name.lower() for name in (*declared, *taken)}
-    fields = list(MEASUREMENT_SCHEMA.fields)
-    for name in [r["name"] for r in named.collect() if r["name"] not in declared]:
-        free = next(n for n in chain([name], (f"{name}_{k}" for k in count(2))) if n.lower() not in used)
-        used.add(free.lower())
-        fields.append(T.StructField(free, T.StringType(), metadata={"header": name}))
-    return T.StructType(fields)
+    more = free_names([r["name"] for r in named.collect() if r["name"] not in declared], (*declared, *taken))
+    return T.StructType([*MEASUREMENT_SCHEMA.fields, *(T.StructField(free, T.StringType(), metadata={"header": name}) for name, free in more.items())])
 
 
 def store_releases(lines: DataFrame, schema: T.StructType, out: str, box: Box = REGION_BOX) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.functions.flags import flag_count, flag_percent, parse_flag
-from coverwise.functions.text import geo_point_label, string_list
+from coverwise.functions.text import free_names, geo_point_label, quoted, string_list
 from coverwise.operators.broadcast import broadcast_if_small
 from coverwise.operators.pivot import discovered_values, pivot_counts
 from coverwise.operators.rows import check_rules, copy_groups
@@ -172,10 +172,10 @@ def multi_district_postcodes(premises: DataFrame) -> DataFrame:
     )
 
 
-def subsidy_status_table(premises: DataFrame, statuses: list[str], districts=REGION_DISTRICTS) -> DataFrame:
-    """Premises per region postcode and district, with one count column named after each of ``statuses``."""
+def subsidy_status_table(premises: DataFrame, columns: dict[str, str], districts=REGION_DISTRICTS) -> DataFrame:
+    """Premises per region postcode and district, with a count column for each status; ``columns`` gives their names."""
     region = premises.where(F.col(CODE).isin(list(districts)))
-    return pivot_counts(region, ["postcode", CODE, NAME], "subsidy_control_status", [(s, s) for s in statuses])
+    return pivot_counts(region, ["postcode", CODE, NAME], "subsidy_control_status", list(columns.items()))
 
 
 def subsidy_contract_progress(premises: DataFrame) -> DataFrame:
@@ -298,12 +298,16 @@ def run_validate_premises(spark: SparkSession, folder: str, out: str | None = No
 
 
 def run_subsidy_status_pivot(spark: SparkSession, folder: str, table_name: str = "subsidy_status_counts") -> DataFrame:
-    """Store the status counts per region postcode and district, a column for every status found, and list the table's cells."""
+    """Store the status counts per region postcode and district, a column for every status found, and list the table's cells.
+
+    Statuses that differ only in case are different, but Spark would take their columns for
+    one, so all but the first have a number behind the name.
+    """
     premises = _t(spark, folder, "uprn_release_2025")
-    statuses = discovered_values(premises, "subsidy_control_status")
-    table = save_table(subsidy_status_table(premises, statuses), table_name, mode="replace", path=table_path(spark, table_name))
-    cells = F.map_from_arrays(F.array(*map(F.lit, statuses)), F.array(*[F.col(f"`{s}`") for s in statuses]))
-    return table.select("postcode", CODE, NAME, F.explode(cells).alias("status", "premises"))
+    columns = free_names(discovered_values(premises, "subsidy_control_status"), ["postcode", CODE, NAME])
+    table = save_table(subsidy_status_table(premises, columns), table_name, mode="replace", path=table_path(spark, table_name))
+    cells = [F.struct(F.lit(status).alias("status"), F.col(quoted(name)).alias("premises")) for status, name in columns.items()]
+    return table.select("postcode", CODE, NAME, F.inline(F.array(*cells) if cells else F.array().cast("array<struct<status:string,premises:bigint>>")))
 
 
 def run_subsidy_contract_progress(spark: SparkSession, folder: str) -> DataFrame:

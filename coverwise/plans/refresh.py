@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.functions.flags import parse_flag
+from coverwise.functions.text import quoted
+from coverwise.operators.broadcast import broadcast_if_small
 from coverwise.operators.medians import medians_from_histogram, value_histogram
-from coverwise.plans.grid import _signal_readings
+from coverwise.plans.grid import _signal_readings, grid_signal_medians
 from coverwise.schema import SIGNAL_COLUMNS
-from coverwise.session import run_dir
-from coverwise.sinks.store import VersionedStore
+from coverwise.session import run_dir, stored
+from coverwise.sinks.store import BucketedStore, VersionedStore
 from coverwise.sources.tables import read_table
 
 
@@ -80,12 +82,12 @@ def run_grid_medians_release_refresh(spark: SparkSession, folder: str, out: str
         store.add_releases(drive_tests, [release])
     if later:
         store.add_releases(drive_tests, [later[-1]])
-    return store.read()
+    return store.read() if releases else grid_signal_medians(drive_tests, grid)
 
 
 # ------------------------------------------------------------------ premises upsert
 
-UPSERT_COLUMNS = ["uprn", "postcode", "district_code", "subsidy_control_status", "current_gigabit", "release"]
+UPSERT_SCHEMA = "uprn long, postcode string, district_code string, subsidy_control_status string, current_gigabit boolean, release string"
 
 
 class PremisesStore:
@@ -94,32 +96,30 @@ class PremisesStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedStore(spark, f"{self.root}/table")
+        self.table = BucketedStore(spark, f"{self.root}/table", "uprn", UPSERT_SCHEMA)
 
     def merge(self, premises: DataFrame, release: str, text_flags: bool = False) -> DataFrame:
         """Upsert one release. Exact repeats count once; a uprn with several distinct
-        rows in the release is quarantined and keeps its earlier row. Rerunning an
-        applied release changes nothing."""
+        rows in the release is quarantined and keeps its earlier row. Rows without a uprn
+        take no part. Rerunning an applied release changes nothing, and only the buckets
+        that hold premises of the release are rewritten."""
         if self.table.applied(release):
             return self.table.read()
-        distinct = premises.distinct()
-        variants = distinct.groupBy("uprn").agg(F.count(F.lit(1)).alias("_variants"))
-        conflicts = distinct.join(variants.where(F.col("_variants") > 1), "uprn", "left_semi")
+        # The least and the greatest row of a uprn are the same when all are: no group is gathered.
+        row = F.struct(*[F.col(quoted(c)) for c in premises.columns if c != "uprn"])
+        grouped = premises.where("uprn is not null").groupBy("uprn").agg(F.min(row).alias("row"), F.min(row).eqNullSafe(F.max(row)).alias("same"))
+        grouped = stored(grouped, run_dir(self.spark, "premises_by_uprn"))
+        conflicts = broadcast_if_small(grouped.where("not same").select("uprn"), 16)
+        conflicts = premises.join(conflicts, "uprn", "left_semi").distinct()
         conflicts.withColumn("release", F.lit(release)).write.mode("overwrite").parquet(f"{self.root}/quarantine/release={release}")
+        clean = grouped.where("same").select("uprn", "row.*")
         flag = parse_flag("current_gigabit") if text_flags else F.col("current_gigabit")
-        clean = distinct.join(variants.where(F.col("_variants") == 1), "uprn", "left_semi").select(
-            "uprn",
-            "postcode",
-            F.col("local_authority_district_ons_code").alias("district_code"),
-            "subsidy_control_status",
-            flag.alias("current_gigabit"),
-            F.lit(release).alias("release"),
-        )
-        current = self.table.read()
-        merged = clean if current is None else current.join(clean.select("uprn"), "uprn", "left_anti").unionByName(clean)
-        return self.table.commit(merged.select(*UPSERT_COLUMNS), release)
+        code = F.col("local_authority_district_ons_code").alias("district_code")
+        clean = clean.select("uprn", "postcode", code, "subsidy_control_status", flag.alias("current_gigabit"), F.lit(release).alias("release"))
+        self.table.upsert(clean, release)
+        return self.table.read()
 
-    def read(self) -> DataFrame | None:
+    def read(self) -> DataFrame:
         return self.table.read()
 
 

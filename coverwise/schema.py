@@ -51,7 +51,6 @@ def _declared_fields() -> list[T.StructField]:
 
 # The 49 declared measurement columns of a release CSV, in declared order.
 MEASUREMENT_SCHEMA = T.StructType(_declared_fields())
-MEASUREMENT_COLUMNS = tuple(f.name for f in MEASUREMENT_SCHEMA.fields)
 
 # Signal columns whose per-square medians form the grid product.
 SIGNAL_COLUMNS = tuple(metric_column(m, n) for n in NETWORKS for m in ("rssi", "sinr"))
@@ -60,11 +59,6 @@ RSSI_COLUMNS = tuple(metric_column("rssi", n) for n in NETWORKS)
 # decimals that some releases hold as text.
 QUALITY_COLUMNS = tuple(metric_column(m, n) for n in NETWORKS for m in ("rsrp", "rsrq"))
 
-# Metric columns stored as text in the declared schema.
-TEXT_METRIC_COLUMNS = tuple(
-    f.name for f in MEASUREMENT_SCHEMA.fields[5:] if isinstance(f.dataType, T.StringType)
-)
-
 
 @dataclass(frozen=True)
 class Box:

@@ -32,10 +32,6 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path`` on the cluster file system."""
     jvm = spark.sparkContext._jvm

@@ -37,22 +37,30 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
         return reader.csv(paths)
     found = reader.option("inferSchema", "true").csv(paths)
     if len(found.inputFiles()) > 1:
-        starts = spark.read.text(paths).where("_metadata.file_block_start = 0")
-        first = starts.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n"))
-        headers = first.groupBy("file").agg(F.min_by("value", "n").alias("header")).select("header").distinct()
-        if len(headers.take(2)) > 1:
+        if len(files_by_header(spark, paths).take(2)) > 1:
             raise ValueError("the files have different headers; read them with read_csv_by_name")
     return found
 
 
-def read_csv_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The different header lines of CSV files and the ``files`` that have each, in one job over the files' first blocks.
+
+    Empty files have no header and are left out.
+    """
+    starts = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    first = starts.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n"))
+    headers = first.groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    return headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+
+
+def read_csv_by_name(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Files with possibly different headers, unioned by column name.
 
-    Only one header line per file reaches the driver, to form the groups.
+    One job reads all headers. Files with the same one are then read by one scan, so the
+    plan grows with the number of different headers, not of files. The file names, grouped
+    by header, reach the driver.
     """
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        header = spark.read.text(p).first()
-        groups.setdefault(header[0] if header else "", []).append(p)
-    frames = [read_csv(spark, files) for files in groups.values()]
-    return union_relaxed(frames)
+    groups = sorted(r["files"] for r in files_by_header(spark, paths if isinstance(paths, str) else list(paths)).collect())
+    if not groups:
+        raise ValueError("no file has a header")
+    return union_relaxed([read_csv(spark, files) for files in groups])

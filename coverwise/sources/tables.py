@@ -15,11 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
-    """A table or view of the catalog by (database-qualified) name."""
-    return spark.table(qualified_name)
-
-
 def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files as they land at ``path``.
 

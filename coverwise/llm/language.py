@@ -8,7 +8,6 @@ sequences that occur in the texts. No model has to fit into one process.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,7 +32,6 @@ MAX_REMEMBERED = 500_000
 MAX_SHARED_BYTES = 64 << 20
 CHUNK_BYTES = 8 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,7 +142,7 @@ class SequenceBits:
             best = bits.min(axis=1)
             scores = 1 / np.exp2(-(bits - best[:, None]) * np.minimum(size, 20)).sum(axis=1)
             names = [self.languages[k] for k in bits.argmin(axis=1)]
-        sure = [bool(self.languages and t and _LETTER.search(t)) for t in texts]
+        sure = [bool(self.languages and t and any(map(str.isalpha, t))) for t in texts]
         return [pa.array([n if s else UNKNOWN for n, s in zip(names, sure, strict=True)], pa.string()), pa.array(np.where(sure, scores, 0.0)), pa.array(np.where(sure, best, 0.0))]
 
 

@@ -85,22 +85,22 @@ def mixed_order(docs: DataFrame, folder: str, weights: dict[str, float] | None =
     sizes = docs.groupBy("source").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
     weighed = stored(source_weights(sizes, weights), f"{folder}/weights")
     until = F.min(F.ceil(F.col("size") / block_characters / F.col("share"))).over(Window.partitionBy(F.lit(0)))
-    about = weighed.select(F.col("source").alias("_source"), "share", "period", F.ceil(F.col("rows") / CHUNK_ROWS).alias("chunks"), (until * F.col("period")).alias("until"))
-    schedule = stored(fair_schedule(weighed), f"{folder}/schedule").select(F.col("source").alias("_of"), "nth", F.col("slot").alias("_at"))
+    about = weighed.select(F.col("source").alias("_source"), F.col("share").alias("_share"), F.col("period").alias("_period"), F.ceil(F.col("rows") / CHUNK_ROWS).alias("_chunks"), (until * F.col("period")).alias("_until"))
+    schedule = stored(fair_schedule(weighed), f"{folder}/schedule").select(F.col("source").alias("_of"), F.col("nth").alias("_nth"), F.col("slot").alias("_at"))
 
     # Characters before a text in its source: those of earlier chunks, then those of its own chunk.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
     rows = docs.withColumns({"_size": size, "_draw": draw}).join(broadcast_if_small(about, 100), F.col("source").eqNullSafe(F.col("_source")))
-    rows = rows.withColumn("_chunk", F.floor(F.col("_draw") * F.col("chunks"))).drop("_source", "chunks")
+    rows = rows.withColumn("_chunk", F.floor(F.col("_draw") * F.col("_chunks"))).drop("_source", "_chunks")
     totals = rows.groupBy(F.col("source").alias("_from"), F.col("_chunk").alias("_part")).agg(F.sum("_size").alias("_total"))
     totals = totals.withColumn("_before", F.sum("_total").over(Window.partitionBy("_from").orderBy("_part")) - F.col("_total")).drop("_total")
     totals = broadcast_if_small(stored(totals, f"{folder}/chunks"), 100)
     rows = rows.join(totals, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_chunk") == F.col("_part")))
     within = F.sum("_size").over(Window.partitionBy("source", "_chunk").orderBy("_draw", "doc_id", "_size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     rows = rows.withColumn("block", F.floor((F.col("_before") + within) / block_characters))
-    rows = rows.join(broadcast_if_small(schedule, 100), F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") % F.col("share") == F.col("nth")))
-    slot = F.floor(F.col("block") / F.col("share")) * F.col("period") + F.col("_at")
-    return rows.withColumns({"slot": slot, "on_target": slot < F.col("until")}).select(*docs.columns, "block", "slot", "on_target")
+    rows = rows.join(broadcast_if_small(schedule, 100), F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") % F.col("_share") == F.col("_nth")))
+    slot = F.floor(F.col("block") / F.col("_share")) * F.col("_period") + F.col("_at")
+    return rows.withColumns({"slot": slot, "on_target": slot < F.col("_until")}).select(*docs.columns, "block", "slot", "on_target")
 
 
 def mixed_documents(docs: DataFrame, folder: str, weights: dict[str, float] | None = None) -> DataFrame:

@@ -40,6 +40,8 @@ RANDOM_PARTNERS = 3
 MASKS = [f"mask_{k}" for k in range(4)]
 LISTED = ["id", "size", "kept", *MASKS]
 MAX_LIST_BYTES = 64 << 20
+# Full sets that are sent on or compared at a time, one at least.
+BATCH_BYTES = 1 << 20
 
 
 def shingle_hashes(text: bytes, length: int) -> np.ndarray:
@@ -119,17 +121,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, folder: str) -> D
         for batch in sliced(batches, "text"):
             for a, others, text in zip(batch.column("a").to_pylist(), batch.column("partners").to_pylist(), text_bytes(batch.column("text")), strict=True):
                 found = shingle_hashes(text, length).tobytes()
-                for at in range(0, len(others), 100):
-                    some = others[at : at + 100]
+                step = BATCH_BYTES // (len(found) + 1) + 1
+                for at in range(0, len(others), step):
+                    some = others[at : at + step]
                     yield pa.RecordBatch.from_arrays([pa.array([a] * len(some)), pa.array(some), pa.array([found] * len(some), pa.binary())], names=["a", "b", "set_a"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", BATCH_BYTES):
             sets = [shingle_hashes(t, length).tobytes() for t in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("b"), pa.array(sets, pa.binary())], names=["b", "set_b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, whole.num_rows, 200)):
+        for batch in sliced(batches, "set_a", BATCH_BYTES):
             same = []
             for one, two in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
                 one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)

@@ -146,7 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nd
             rows = [looks[e - n : e].astype(np.float32).tobytes() for e, n in zip(ends, per_text, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], names=["quality", "looks"])
 
-    rows = docs.join(chosen, "doc_id").select("text", F.col("quality").cast("int").alias("quality")).mapInArrow(describe, "quality int, looks binary").toPandas()
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("quality").cast("int").alias("quality")).mapInArrow(describe, "quality int, looks binary").toPandas()
     if not len(rows):
         return np.zeros(3 * N_LOOKS + 1), np.zeros((2, 2))
     looks = [np.frombuffer(r, np.float32).reshape(-1, N_LOOKS) for r in rows["looks"]]

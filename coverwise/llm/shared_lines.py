@@ -155,10 +155,10 @@ def without_shared_lines(docs: DataFrame, folder: str) -> DataFrame:
     See :func:`shared_blocks`. A null text has no lines, an empty one has one. Columns of
     ``docs`` with the new names are replaced.
     """
-    shared = stored(shared_blocks(docs, folder), f"{folder}/shared").select(F.col("doc_id").alias("_id"), "lines")
-    n_bytes = shared.agg(F.sum(F.size("lines") * 4 + 40)).first()[0] or 0
+    shared = stored(shared_blocks(docs, folder), f"{folder}/shared").select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    n_bytes = shared.agg(F.sum(F.size("_lines") * 4 + 40)).first()[0] or 0
     base = docs.drop("n_lines", "n_removed", "kept")
-    joined = base.join(F.broadcast(shared) if n_bytes <= MAX_LIST_BYTES else shared, F.col("doc_id") == F.col("_id"), "left").select(*base.columns, F.col("lines").alias("_lines"))
+    joined = base.join(F.broadcast(shared) if n_bytes <= MAX_LIST_BYTES else shared, F.col("doc_id") == F.col("_id"), "left").select(*base.columns, "_lines")
 
     own = base.columns
 

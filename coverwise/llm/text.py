@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,17 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
+def remembered(make: Callable, *args):
+    """``make(*args)``, kept in the Python worker so that later tasks find what earlier ones learnt.
+
+    A worker keeps one such table: a stage that needs another releases it.
+    """
+    return make(*args)
+
+
 def word_hashes() -> WordHashes:
-    """One per Python worker, so that later tasks find the words of earlier ones."""
-    return WordHashes()
+    return remembered(WordHashes)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

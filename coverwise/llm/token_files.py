@@ -18,7 +18,6 @@ longer document has a block of its own.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coverwise.llm.text import sliced, table_batch
+from coverwise.llm.text import remembered, sliced, table_batch
 from coverwise.session import run_dir, stored
 from coverwise.sources.tables import read_table
 
@@ -54,7 +53,9 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        # Special tokens may hold or swallow white space, and Python takes four control characters
+        # for white space that the tokenizer doesn't. Texts with either are not cut.
+        self.uncut = [*(token.content for token in self.tokenizer.get_added_tokens_decoder().values()), "\x1c", "\x1d", "\x1e", "\x1f"]
         self.type = id_type(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
@@ -71,7 +72,8 @@ class PieceEncoder:
             self.known.clear()
         if len(self.words) > MAX_REMEMBERED_PIECES:
             self.words.clear()
-        cut = [self.pieces(t) if t else [] for t in texts]
+        whole = {k: t for k, t in enumerate(texts) if t and any(mark in t for mark in self.uncut)}
+        cut = [self.pieces(t) if t and k not in whole else [] for k, t in enumerate(texts)]
         new = set().union(*cut).difference(self.known)
         inner = [piece for piece in new if piece[0].isspace() and not piece[-1].isspace()]
         outer = list(new.difference(inner))
@@ -79,7 +81,10 @@ class PieceEncoder:
             self.known[piece] = np.array(encoding.ids, self.type).tobytes()
         for at in range(0, len(inner), 10_000):
             self._learn(inner[at : at + 10_000])
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        for k, text in whole.items():
+            ids[k] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        return ids
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that start with white space and end without: splitting them together splits each as alone."""
@@ -95,17 +100,11 @@ class PieceEncoder:
             self.known[piece] = b"".join(ids)
 
 
-@functools.cache
-def piece_encoder(tokenizer_file: str) -> PieceEncoder:
-    """One per Python worker, so that later tasks find the pieces of earlier ones."""
-    return PieceEncoder(tokenizer_file)
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """Replace ``text`` by ``ids``: its token ids and the end id, as numbers of the type :func:`id_type` names.
 
-    A null text counts as empty. The strings of special tokens in a text are ordinary
-    text. Needs a tokenizer that splits as byte-level BPE does, starting a new piece
+    A null text counts as empty. The string of a special token in a text becomes that token.
+    Needs a tokenizer that splits as byte-level BPE does, starting a new piece
     wherever white space follows other characters: each piece is encoded once per worker
     and then looked up.
     """
@@ -114,7 +113,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataF
     names = [*kept, "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_encoder(tokenizer_file)
+        pieces = remembered(PieceEncoder, tokenizer_file)
         end = np.array(end_id, pieces.type).tobytes()
         for batch in sliced(batches, "text"):
             ids = [i + end for i in pieces.encode(batch.column("text").to_pylist())]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,8 +38,8 @@ def read_parquet_relaxed(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     """
     try:
         return spark.read.option("mergeSchema", "true").parquet(*paths)
-    except PySparkException as e:
-        if "CANNOT_MERGE" not in (e.getCondition() or ""):
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE" not in str(e):
             raise
     groups: dict[str, list[str]] = {}
     schemas = file_schemas(spark, paths)

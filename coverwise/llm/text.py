@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Words remembered per Python worker, which bounds the table's memory.
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 200_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -36,8 +36,8 @@ from coverwise.sources.tables import read_table
 MAX_CODE_BITS = 18
 MARK_EVERY = 128
 BLOCK_IDS = 1 << 17
-# Pieces, and words within them, remembered per Python worker: some 200 MB.
-MAX_REMEMBERED_PIECES = 600_000
+# Pieces, and words within them, remembered per Python worker: some 100 MB.
+MAX_REMEMBERED_PIECES = 250_000
 
 BLOCK_SCHEMA = "part int, block int, first long, doc_ids array<long>, n_ids array<long>, marks binary, bits binary"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import chain, count
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +58,11 @@ def string_list(c, sep: str = "\n") -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, sep))
 
 
+def standard_postcode(c) -> Column:
+    """A postcode with a-z as capitals and without white space."""
+    return F.translate(F.regexp_replace(_col(c), r"(?U)\s", ""), ascii_lowercase, ascii_uppercase)
+
+
 def quoted(name: str) -> str:
     """A column name as it stands in expressions, whatever characters it has."""
     return f"`{name.replace('`', '``')}`"

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverwise.functions.text import geo_point_label
 from coverwise.operators.pivot import pivot_counts
 from coverwise.schema import REGION_AUTHORITY, REGION_POSTCODE_AREAS, STATUSES
 from coverwise.session import run_dir
 from coverwise.sinks.files import read_csv_export, write_csv
-from coverwise.sinks.tables import save_table, table_path
+from coverwise.sinks.tables import path_exists, save_table, table_path
+from coverwise.sources.csv import read_exports_by_name
 from coverwise.sources.tables import read_table
 
 
@@ -70,6 +72,20 @@ def subsidy_extract(readiness: DataFrame, directory: DataFrame, districts: DataF
     return joined.select(*pcs.columns, *counts.columns, geo_point_label("lat", "long").alias("geo_point_2d"))
 
 
+def load_coverage_files(root: str, areas: DataFrame, schema: T.StructType, table_name: str) -> DataFrame:
+    """Load the coverage files of some postcode areas into one table by column name.
+
+    ``root`` has a file or folder per area, named after it; the files' columns may differ in
+    order and number. ``areas`` has one column, the areas wanted (a few dozen, read on the
+    driver); those without a file are passed over. The rows are stored as ``table_name``,
+    replacing an earlier table.
+    """
+    spark = areas.sparkSession
+    paths = [f"{root}/{r[0]}" for r in areas.distinct().collect() if r[0]]
+    rows = read_exports_by_name(spark, sorted(p for p in paths if path_exists(spark, p)), schema)
+    return save_table(rows, table_name, mode="replace", path=table_path(spark, table_name))
+
+
 # ------------------------------------------------------------------------------ jobs
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.functions.flags import flag_count, flag_percent, parse_flag
-from coverwise.functions.text import free_names, geo_point_label, quoted, string_list
+from coverwise.functions.text import free_names, geo_point_label, quoted, standard_postcode, string_list
 from coverwise.operators.broadcast import broadcast_if_small
 from coverwise.operators.pivot import discovered_values, pivot_counts
 from coverwise.operators.rows import check_rules, copy_groups
@@ -24,6 +24,8 @@ from coverwise.sinks.files import read_csv_export, write_csv, write_parquet
 from coverwise.sinks.tables import save_table, table_path
 from coverwise.sources.tables import read_table
 
+# Latitude that the postcode directory gives a postcode without a location.
+NO_LOCATION = 99.999999
 CODE = "local_authority_district_ons_code"
 NAME = "local_authority_district_ons"
 
@@ -122,6 +124,27 @@ def export_rollup(spark: SparkSession, rollup: DataFrame, out: str) -> DataFrame
 # -------------------------------------------------------------------------- others
 
 
+def premises_locations(premises: DataFrame, postcode_points: DataFrame, directory: DataFrame, districts=REGION_DISTRICTS) -> DataFrame:
+    """A location for every premises of the districts, found by its postcode however that is written.
+
+    One row per premises and standard postcode (see :func:`standard_postcode`): ``lat`` and
+    ``lon`` come from the postcode points (``source`` is ``points``) or else from the
+    national directory (``directory``); all three are NULL where neither has a location.
+    Of several lookup rows for one postcode, the one whose stored text sorts first counts.
+    """
+
+    def located(lookup: DataFrame, postcode: str, lat: str, lon: str, source: str) -> DataFrame:
+        first = F.min(F.struct(postcode, F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.lit(source).alias("source")))
+        known = lookup.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.col(lat) != NO_LOCATION))
+        return known.groupBy(standard_postcode(postcode).alias("postcode")).agg(first.alias(source))
+
+    found = premises.where(F.col(CODE).isin(list(districts))).select("uprn", standard_postcode("postcode").alias("postcode")).distinct()
+    found = found.join(located(postcode_points, "postcode", "lat", "lon", "points"), "postcode", "left")
+    found = found.join(located(directory, "pcds", "lat", "long", "directory"), "postcode", "left")
+    chosen = lambda name: F.when(F.col("points").isNotNull(), F.col(f"points.{name}")).otherwise(F.col(f"directory.{name}")).alias(name)
+    return found.select("uprn", "postcode", chosen("lat"), chosen("lon"), chosen("source"))
+
+
 def release_gigabit_by_postcode(premises: DataFrame, text_flags: bool, districts=REGION_DISTRICTS) -> DataFrame:
     flag = parse_flag("current_gigabit") if text_flags else F.col("current_gigabit")
     return (
@@ -324,3 +347,8 @@ def premises_csv_round_trip(spark: SparkSession, premises: DataFrame, out: str)
 def run_premises_csv_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The 2025 release written as CSV and read back unchanged."""
     return premises_csv_round_trip(spark, _t(spark, folder, "uprn_release_2025"), out or run_dir(spark, "premises_csv"))
+
+
+def run_premises_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Location of every premises of the region, also where its postcode is written loosely or missing from the postcode points."""
+    return premises_locations(*(read_table(spark, folder, name) for name in ("uprn_release_2025", "postcode_points", "postcode_directory")))

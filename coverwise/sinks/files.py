@@ -51,7 +51,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read back a :func:`write_csv` export with its schema.
 
     Multi-line parsing is needed because fields may hold newlines; it reads each
@@ -62,7 +62,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     opts["multiLine"] = "true"
     opts["mode"] = "FAILFAST"
     opts["emptyValue"] = _EMPTY_MARK
-    df = spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path if isinstance(path, str) else list(path))
     fixes = {
         f.name: F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
         for f in schema.fields

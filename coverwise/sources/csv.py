@@ -12,13 +12,16 @@ column name with missing columns as NULL.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coverwise.functions.text import quoted
 from coverwise.operators.union import union_relaxed
+from coverwise.sinks.files import read_csv_export
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None, strict: bool = True) -> DataFrame:
@@ -53,6 +56,21 @@ def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
 
 
+def read_exports_by_name(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """CSV exports with differing headers as one table with the columns of ``schema``, wherever a file has them.
+
+    A column that a file lacks is NULL for its rows, and one that ``schema`` lacks is left
+    out. A value that does not fit its type stops the job. Files with the same header are
+    read by one scan.
+    """
+    table = spark.createDataFrame([], schema)
+    for group in files_by_header(spark, list(paths)).orderBy("header").collect() if paths else []:
+        names = next(csv.reader([group["header"]]))
+        found = read_csv_export(spark, group["files"], T.StructType([schema[n] if n in schema.names else T.StructField(n, T.StringType()) for n in names]))
+        table = table.unionByName(found.select(*[quoted(n) for n in names if n in schema.names]), allowMissingColumns=True)
+    return table
+
+
 def read_csv_by_name(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Files with possibly different headers, unioned by column name.
 

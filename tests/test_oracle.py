@@ -29,6 +29,7 @@ QUERIES = {
     "unlocated_premises": premises.run_unlocated_premises,
     "multi_district_postcodes": premises.run_multi_district_postcodes,
     "rollup_release_changes": premises.run_rollup_release_changes,
+    "premises_locations": premises.run_premises_locations,
     "postcode_rollup_2025": premises.run_postcode_rollup_2025,
     "postcode_rollup_2024": premises.run_postcode_rollup_2024,
     "postcode_rollup_2025_by_district": premises.run_postcode_rollup_2025_by_district,

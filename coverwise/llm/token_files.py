@@ -18,8 +18,11 @@ longer document has a block of its own.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +39,7 @@ from coverwise.sources.tables import read_table
 MAX_CODE_BITS = 18
 MARK_EVERY = 128
 BLOCK_IDS = 1 << 17
-# Pieces, and words within them, remembered per Python worker: some 100 MB.
+# Pieces remembered per Python worker before older ones are forgotten: some 100 MB in all.
 MAX_REMEMBERED_PIECES = 250_000
 
 BLOCK_SCHEMA = "part int, block int, first long, doc_ids array<long>, n_ids array<long>, marks binary, bits binary"
@@ -47,66 +50,89 @@ def id_type(n_ids: int) -> str:
     return "<u2" if n_ids <= 1 << 16 else "<u4"
 
 
+def _split_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """How byte-level BPE splits a text into pieces, and the characters for which it may split otherwise.
+
+    Letters, numbers and white space are told apart by Unicode's tables, of which a
+    tokenizer may use another version than Python. Only characters that kept their kind
+    since an old version are certain, and pictographs, the only ones beyond the first
+    65,536 that are told apart here.
+    """
+    kinds, uncertain = {"L": [], "N": [], "Z": list("\t\n\v\f\r\x85")}, []
+    for char in map(chr, range(0x10000)):
+        now, before = unicodedata.category(char)[0], unicodedata.ucd_3_2_0.category(char)[0]
+        if now in kinds:
+            kinds[now].append(char)
+        if now != before and (now in kinds or before in kinds):
+            uncertain.append(char)
+    letter, number, space = (re.escape("".join(k)) for k in kinds.values())
+    pieces = f" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    return re.compile(pieces), re.compile(f"[{re.escape(''.join(uncertain))}\U00010000-\U0001f1ff\U0001fb00-\U0010ffff]")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The printable character that byte-level BPE writes for each byte."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+class PieceIds(dict):
+    """Remembers the packed ids of each piece. A piece not met since the table was last full is forgotten when it is full again."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model, self.characters, self.before = tokenizer.model, _byte_characters(), {}
+        self.number = "H" if id_type(tokenizer.get_vocab_size()) == "<u2" else "I"
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= MAX_REMEMBERED_PIECES:
+            self.before = dict(self)
+            self.clear()
+        ids = self.before.get(piece)
+        if ids is None:
+            written = piece.encode().decode("latin-1").translate(self.characters)
+            tokens = [token.id for token in self.model.tokenize(written)]
+            ids = struct.pack(f"<{len(tokens)}{self.number}", *tokens)
+        self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of each piece."""
+    """Encodes texts piece by piece and remembers the ids of each piece.
+
+    Pieces are those that the tokenizer itself splits a text into: a word, a number, a run
+    of punctuation or white space. A text that it may split otherwise is encoded whole.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Special tokens may hold or swallow white space, and Python takes four control characters
-        # for white space that the tokenizer doesn't. Texts with either are not cut.
-        self.uncut = [*(token.content for token in self.tokenizer.get_added_tokens_decoder().values()), "\x1c", "\x1d", "\x1e", "\x1f"]
         self.type = id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        """The text cut before each run of white space."""
-        if " ".join(text.split()) == text.replace("\n", " "):  # single spaces and line feeds only: the quick way
-            return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in text else [text]
-        return re.findall(r"\s*\S+|\s+", text)
+        self.pieces, self.uncertain = _split_patterns()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = PieceIds(self.tokenizer)
+        parts = json.loads(self.tokenizer.to_str())
+        split = parts["pre_tokenizer"] or {}
+        self.splits = (
+            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+            and parts["normalizer"] is None and parts["model"]["type"] == "BPE" and not parts["model"]["dropout"]
+        )
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > MAX_REMEMBERED_PIECES:
-            self.known.clear()
-        if len(self.words) > MAX_REMEMBERED_PIECES:
-            self.words.clear()
-        whole = {k: t for k, t in enumerate(texts) if t and any(mark in t for mark in self.uncut)}
-        cut = [self.pieces(t) if t and k not in whole else [] for k, t in enumerate(texts)]
-        new = set().union(*cut).difference(self.known)
-        inner = [piece for piece in new if piece[0].isspace() and not piece[-1].isspace()]
-        outer = list(new.difference(inner))
-        for piece, encoding in zip(outer, self.tokenizer.encode_batch_fast(outer, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(encoding.ids, self.type).tobytes()
-        for at in range(0, len(inner), 10_000):
-            self._learn(inner[at : at + 10_000])
-        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        for k, text in whole.items():
-            ids[k] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-        return ids
+        return [self._encoded(text) if text else b"" for text in texts]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that start with white space and end without: splitting them together splits each as alone."""
-        words = iter(self.tokenizer.pre_tokenizer.pre_tokenize_str("".join(pieces)))
-        for piece in pieces:
-            left, ids = len(piece.encode()), []  # a split word has one character per byte
-            while left:
-                word = next(words)[0]
-                if word not in self.words:
-                    self.words[word] = np.array([token.id for token in self.tokenizer.model.tokenize(word)], self.type).tobytes()
-                ids.append(self.words[word])
-                left -= len(word)
-            self.known[piece] = b"".join(ids)
+    def _encoded(self, text: str) -> bytes:
+        if not self.splits or any(mark in text for mark in self.special) or not text.isascii() and self.uncertain.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        return b"".join(map(self.known.__getitem__, self.pieces.findall(text)))
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """Replace ``text`` by ``ids``: its token ids and the end id, as numbers of the type :func:`id_type` names.
 
     A null text counts as empty. The string of a special token in a text becomes that token.
-    Needs a tokenizer that splits as byte-level BPE does, starting a new piece
-    wherever white space follows other characters: each piece is encoded once per worker
-    and then looked up.
+    With byte-level BPE, each piece of text is encoded once per worker and then looked up;
+    other tokenizers encode whole texts.
     """
     kept = [c for c in docs.columns if c != "text"]
     schema = docs.select(*kept, F.lit(b"").alias("ids")).schema
@@ -211,11 +237,10 @@ def write_token_file(docs: DataFrame, folder: str, tokenizer_file: str, order_by
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+        for batch in sliced(batches, "ids"):
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 

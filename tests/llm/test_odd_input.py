@@ -19,6 +19,23 @@ def test_pieces_encode_like_whole_texts():
     assert found == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_each_word_is_encoded_once():
+    # Made-up text: 50 words, each followed by other punctuation every time.
+    words, ends = [f"w{'abcde'[k % 5] * (k // 5 + 1)}" for k in range(50)], [",", ".", "!", "?", ";", ":", ")", "..."]
+    pieces = token_files.PieceEncoder(token_files.default_tokenizer())
+    text = " " + " ".join(word + end for end in ends for word in words)
+    assert pieces.encode([text]) == [np.array(pieces.tokenizer.encode(text, add_special_tokens=False).ids, pieces.type).tobytes()]
+    assert len(pieces.known) == len(words) + len(ends)
+
+
+def test_all_kinds_of_characters_encode_like_whole_texts():
+    pieces = token_files.PieceEncoder(token_files.default_tokenizer())
+    draw = random.Random(5)
+    texts = ["".join(chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x1FFFF), 32, draw.randrange(0x250)])) for _ in range(9)) for _ in range(20_000)]
+    found = [np.frombuffer(ids, pieces.type).tolist() for ids in pieces.encode(texts)]
+    assert found == [e.ids for e in pieces.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("name", ["share", "period", "nth", "until", "lines", "quality", "hashes", "size"])
 def test_other_columns_may_have_any_name(spark, scratch, name):
     docs = spark.createDataFrame([(1, "one line", "a", "x"), (2, "another", None, "y")], f"doc_id long, text string, source string, {name} string")

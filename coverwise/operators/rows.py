@@ -25,9 +25,20 @@ def copy_groups(df: DataFrame, count_col: str = "copies") -> DataFrame:
     return df.groupBy(*_quoted(df.columns)).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def duplicate_groups(df: DataFrame, report: Sequence[str], count_col: str = "copies") -> DataFrame:
-    """Groups of two or more identical rows: the ``report`` columns and the copy count."""
-    return copy_groups(df, count_col).where(F.col(count_col) > 1).select(*_quoted(report), count_col)
+def duplicate_groups(df: DataFrame, report: Sequence[str], count_col: str = "copies", max_bytes: int = 64 << 20) -> DataFrame:
+    """Groups of two or more identical rows: the ``report`` columns and the copy count.
+
+    A first pass counts hashes of the rows, which are small however wide a row is. Only rows
+    whose hash occurs again are then grouped as a whole, so ``df`` has to give the same
+    rows twice. The hashes are broadcast when their measured size allows.
+    """
+    # Maps have no hash, and texts that are equal under a collation may have different ones.
+    hashed = [c for c, t in df.dtypes if "map<" not in t and "collate" not in t]
+    row_hash = F.xxhash64(F.lit(0), *_quoted(hashed)).alias("_hash")
+    again = df.select(row_hash).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    columns = _quoted(df.columns)
+    likely = df.select(*columns, row_hash).join(broadcast_if_small(again, 16, max_bytes), "_hash", "left_semi").select(*columns)
+    return copy_groups(likely, count_col).where(F.col(count_col) > 1).select(*_quoted(report), count_col)
 
 
 def stored_position() -> list[Column]:

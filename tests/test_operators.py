@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverwise.operators.medians import approx_medians, exact_medians
+from coverwise.operators import rows
 from coverwise.operators.profile import approx_distinct_all, describe, summarize
 from coverwise.operators.rows import check_rules, duplicate_groups
 from coverwise.operators.union import union_relaxed, widen
@@ -114,3 +115,14 @@ def test_pivot_counts_from_discovered_values(spark):
     assert values == ["A", "B", "C"]
     out = {r.k: tuple(r)[1:] for r in pivot_counts(df, ["k"], "s", [(v, v) for v in values], count_col="id").collect()}
     assert out == {"p1": (1, 1, 0), "p2": (0, 0, 0), "p3": (0, 0, 1)}
+
+
+def test_only_repeated_rows_are_grouped_whole(spark, monkeypatch):
+    repeated = [(0.0, "a", None), (-0.0, "a", None), (float("nan"), None, 1), (float("nan"), None, 1), (None, None, None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame([*repeated, *((float(k), "b", k) for k in range(500))], "x double, `the name` string, n int")
+    grouped, copy_groups = [], rows.copy_groups
+    monkeypatch.setattr(rows, "copy_groups", lambda part, name: grouped.append(part.count()) or copy_groups(part, name))
+    for max_bytes in (64 << 20, 0):
+        found = rows.duplicate_groups(df, ["the name", "n"], max_bytes=max_bytes).collect()
+        assert sorted(map(tuple, found), key=str) == sorted([("a", None, 2), (None, 1, 2), (None, None, 3)], key=str)
+    assert grouped == [len(repeated)] * 2

@@ -9,8 +9,11 @@ sets decide.
 
 Only groups are wanted, not every pair. Documents with equal sets count once. Each
 document is first compared with the most typical member of its lists, then with a few
-random members of other groups, and only what is still apart is compared in full. A
-large group of copies thus costs a few comparisons per member.
+random members of other groups. A large group of copies thus costs a few comparisons
+per member. What is still apart is compared with all others, first by parities: every
+shingle flips one bit, so two documents differ in at least as many shingles as bits. That
+rules out most members of a group that resemble each other a little too little, and no
+similar pair.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ MIN_ESTIMATE = 0.5
 RANDOM_PARTNERS = 3
 # Every value of a sketch sets one bit of so many 64-bit masks.
 MASKS = [f"mask_{k}" for k in range(4)]
+# Bits that the shingles of a set flip, in 64-bit numbers; sets of over 1,400 shingles or so need more to differ visibly.
+PARITY_BITS = 1024
 LISTED = ["id", "size", "kept", *MASKS]
 MAX_LIST_BYTES = 64 << 20
 # Full sets that are sent on or compared at a time, one at least.
@@ -52,6 +57,14 @@ def shingle_hashes(text: bytes, length: int) -> np.ndarray:
     return np.unique(window_hashes(words, length))
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``PARITY_BITS`` bits for each set, as 64-bit numbers: whether an odd number of its hashes falls on the bit."""
+    bits = np.zeros((len(sets), PARITY_BITS), np.uint8)
+    for row, hashes in zip(bits, sets, strict=True):
+        row[:] = np.bincount((hashes % np.uint64(PARITY_BITS)).view(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sketches(docs: DataFrame, length: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -59,12 +72,13 @@ def _sketches(docs: DataFrame, length: int) -> DataFrame:
             low = [s[:SKETCH] for s in sets]
             offsets = np.cumsum([0, *map(len, low)]).astype(np.int32)
             values = (np.concatenate(low) ^ np.uint64(1 << 63)).view(np.int64)  # signed numbers in the same order
+            parity = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (PARITY_BITS // 64), parities(sets).ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.ListArray.from_arrays(offsets, values)],
-                names=["doc_id", "n_shingles", "digest", "sketch"],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.ListArray.from_arrays(offsets, values), parity],
+                names=["doc_id", "n_shingles", "digest", "sketch", "parity"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>, parity array<long>")
 
 
 def inverted_lists(sketches: DataFrame) -> DataFrame:
@@ -99,6 +113,12 @@ def _plausible(a: str, b: str) -> Column:
     return sizes & (_common_bits(a, b) >= F.ceil(of(F.least, "kept") * (MIN_SHARED - 0.035)))
 
 
+def _close(a: str, b: str) -> Column:
+    """Whether the parities of two rows differ in no more bits than similar sets of their sizes differ in shingles."""
+    differ = sum((F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    return differ * (100 + SIMILAR_PERCENT) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - SIMILAR_PERCENT)
+
+
 def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs with the similarity that the union of their sketches shows, if it is high enough."""
     one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
@@ -158,7 +178,7 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_W
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("id")), f"{folder}/classes")
     distinct = usable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    distinct = distinct.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["id"])
+    distinct = distinct.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch", "parity").dropDuplicates(["id"])
 
     lists = stored(inverted_lists(distinct), f"{folder}/lists")
     docs = docs.select("doc_id", "text")
@@ -184,15 +204,15 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_W
     lists = lists.drop("in_group").join(joined.withColumnRenamed("component", "in_group"), "id", "left").withColumn("in_group", F.coalesce("in_group", "id"))
     mixed_lists = lists.groupBy("value").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select("value")
     apart = lists.join(mixed_lists, "value").groupBy(*LISTED, "in_group").agg(F.collect_set("value").alias("values"))
-    apart = stored(apart, f"{folder}/apart").withColumn("value", F.explode("values"))
+    apart = stored(apart.join(distinct.select("id", "parity"), "id"), f"{folder}/apart").withColumn("value", F.explode("values"))
     both = F.array_min(F.array_intersect("l.values", "m.values")) == F.col("l.value")  # a pair is made in one of its lists only
-    pairs = apart.alias("l").join(apart.alias("m"), (F.col("l.value") == F.col("m.value")) & (F.col("l.id") < F.col("m.id")) & (F.col("l.in_group") != F.col("m.in_group")) & _plausible("l", "m") & both)
+    pairs = apart.alias("l").join(apart.alias("m"), (F.col("l.value") == F.col("m.value")) & (F.col("l.id") < F.col("m.id")) & (F.col("l.in_group") != F.col("m.in_group")) & _plausible("l", "m") & _close("l", "m") & both)
     pairs = _estimated(pairs.select(F.col("l.id").alias("a"), F.col("m.id").alias("b")).distinct(), distinct)
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_confirmed(pairs.select("a", "b"), docs, shingle_words, f"{folder}/rest"))
 
     found = components(links, f"{folder}/all")
     by_set = stored(classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), f"{folder}/components")
-    out = sketches.drop("sketch").join(by_set, "digest", "left")
+    out = sketches.drop("sketch", "parity").join(by_set, "digest", "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 

@@ -66,6 +66,29 @@ def test_near_duplicates(docs, texts, scratch):
     assert all(r.n_shingles == len(sets[i]) for i, r in found.items())
 
 
+def test_group_just_below_the_threshold_is_not_compared_in_full(spark, scratch):
+    base = [f"b{k}" for k in range(150)]
+    rows = []
+    for i in range(60):  # made-up variants: seven words of each are its own, so that two of them share 0.7 of their word pairs
+        own = set(random.Random(i).sample(range(1, 149), 7))
+        rows.append((i, " ".join(f"{w}-{i}" if k in own else w for k, w in enumerate(base))))
+    rows.append((60, rows[7][1] + " end"))
+    sets = {i: {*zip(t.split(), t.split()[1:])} for i, t in rows}
+    assert [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])] == [(7, 60)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/n", 2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 7 if i == 60 else i for i in sets}
+    compared = spark.read.parquet(f"{scratch}/n/rest-pairs").agg(F.sum(F.size("partners"))).first()[0] or 0
+    assert compared < len(rows)
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_hashes():
+    random_sets = [np.unique(np.random.default_rng(k).integers(0, 5000, 900, np.uint64)) for k in range(20)]
+    rows = near_duplicates.parities([np.empty(0, np.uint64), *random_sets])
+    assert not rows[0].any()
+    for (a, one), (b, two) in combinations(zip(random_sets, rows[1:], strict=True), 2):
+        assert 0 < np.bitwise_count((one ^ two).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_repeated_passages(docs, texts, scratch):
     found = {r.doc_id: r for r in repeated_passages.without_repeated(docs, f"{scratch}/r").collect()}
     first = {}
